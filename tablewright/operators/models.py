@@ -86,7 +86,11 @@ class IncrementalTable:
         if self.applied(run_key):
             return RunResult(run_key, applied=False)
         if not self.exists():
-            m = self.full_refresh(batch, run_key=run_key)
+            first = batch
+            if self.strategy_name not in ("append", "delete+insert", "merge", None):
+                first = self.strategy(None, batch, unique_key=self.unique_key,
+                                      predicates=self.predicates)
+            m = self.full_refresh(first, run_key=run_key)
             return RunResult(run_key, True, rows_written=m.rows_written or 0,
                              rows_inserted=m.rows_written, rows_updated=0,
                              elapsed_ms=int((time.monotonic() - started) * 1000))
