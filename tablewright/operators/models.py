@@ -41,7 +41,8 @@ class IncrementalTable:
     """A stored table kept up to date one batch at a time.
 
     Each run: read the published state, reconcile schemas under
-    ``on_schema_change``, compute the next state with the strategy, publish it
+    ``on_schema_change`` (``None`` leaves both as they are, for strategies
+    that read extra batch columns), compute the next state with the strategy, publish it
     and record the run key.  A run whose key was already recorded is skipped,
     so a job can be restarted at any point and rerun from its first batch.
     Appends write only the batch's rows; other strategies write the next
@@ -94,13 +95,16 @@ class IncrementalTable:
             return RunResult(run_key, True, rows_written=m.rows_written or 0,
                              rows_inserted=m.rows_written, rows_updated=0,
                              elapsed_ms=int((time.monotonic() - started) * 1000))
-        target, batch, change = apply_change(self.read(), batch, self.on_schema_change)
+        if self.on_schema_change is None:
+            target, change = self.read(), None
+        else:
+            target, batch, change = apply_change(self.read(), batch, self.on_schema_change)
         if self.check_batch_keys and self.strategy_name == "merge":
             inc.assert_unique_batch_keys(batch, self.unique_key)
 
         if self.strategy_name == "append":
             aligned = batch.select(*target.columns)
-            if change.empty:
+            if change is None or change.empty:
                 m = self.wh.publish(self.name, aligned, mode="append", run_key=run_key)
             else:
                 m = self.wh.publish(self.name, target.unionByName(aligned), run_key=run_key)

@@ -225,6 +225,45 @@ class Warehouse:
             self._drop_own(prev, keep=set(m.segments))
         return m, paths, counts
 
+    def publish_roles(self, name: str, df: DataFrame, *, role_column: str, roles: list[str],
+                      data_roles: set[str], keep: list[str], schema: StructType,
+                      run_key: str | None = None, info: dict | None = None
+                      ) -> tuple[Manifest, dict[str, str], dict[str, int]]:
+        """Write ``df`` once, split into one folder per value of ``role_column``,
+        and commit one manifest.
+
+        Folders of a role in ``data_roles`` become part of the table after the
+        already committed folders in ``keep`` (for instance an append-only
+        part and a rewritten part); the others are side outputs of the run
+        (such as a change set), recorded in ``info`` as ``<role>_segment``.
+        One job computes every part, so work shared by the parts is done once.
+        Returns the manifest, the folder and the row count per role.
+        """
+        prev = self.manifest(name)
+        seq = (prev.seq + 1) if prev else 1
+        segment = self._new_segment(name, seq)
+        obs = Observation(f"roles_{uuid.uuid4().hex[:8]}")
+        counted = df.observe(obs, *[F.count_if(F.col(role_column) == F.lit(r)).alias(r)
+                                    for r in roles])
+        counted.write.mode("errorifexists").partitionBy(role_column).parquet(segment)
+        stats = obs.get
+        counts = {r: int(stats.get(r, 0)) for r in roles}
+        paths = {r: f"{segment}/{role_column}={r}" for r in roles if counts[r] > 0}
+        for r in data_roles:
+            if r in paths:
+                self._own_segments.add(paths[r])
+        runs = (list(prev.runs) if prev else []) + ([run_key] if run_key else [])
+        data = [paths[r] for r in roles if r in data_roles and r in paths]
+        m = Manifest(seq=seq, segments=list(keep) + data, schema=schema, runs=runs,
+                     rows_written=sum(counts.values()),
+                     info={**dict(info or {}),
+                           **{f"{r}_segment": paths.get(r) for r in roles}},
+                     committed_at=time.time())
+        self._commit(name, m)
+        if prev is not None:
+            self._drop_own(prev, keep=set(m.segments))
+        return m, paths, counts
+
     def record_run(self, name: str, run_key: str, info: dict | None = None) -> Manifest:
         """Commit a manifest that only records a run that changed no rows."""
         prev = self.manifest(name)
