@@ -109,13 +109,15 @@ def delete_insert(target: DataFrame | None, batch: DataFrame, unique_key,
 def merge(target: DataFrame | None, batch: DataFrame, unique_key,
           update_columns: Sequence[str] | None = None,
           exclude_columns: Sequence[str] | None = None,
-          predicates: Sequence[str] | None = None, with_action: bool = False) -> DataFrame:
+          predicates: Sequence[str] | None = None, with_action: bool = False,
+          update_when: str | None = None) -> DataFrame:
     """Upsert: a target row matching a batch row (equal key and every
     predicate) takes that row's values in the update columns; batch rows that
     match nothing are inserted with all columns.  Exact repeated batch rows
     count once.
 
-    ``update_columns`` limits the update; ``exclude_columns`` updates all but
+    ``update_when`` (SQL over ``target`` and ``source``) lets a matched row
+    take the batch values only when it holds.  ``update_columns`` limits the update; ``exclude_columns`` updates all but
     the listed ones (matched without case).  Giving both is an error.  Key
     columns are never updated; a table made only of key columns is insert-only.
     """
@@ -142,6 +144,10 @@ def merge(target: DataFrame | None, batch: DataFrame, unique_key,
     src = batch.withColumn("__tw_src", F.lit(True))
     joined = target.alias("target").join(src.alias("source"), cond, "left")
     hit = F.col("source.__tw_src").isNotNull()
+    if update_when:
+        # A matched row whose batch row fails this condition keeps its values
+        # (and the batch row is not inserted either).
+        hit = hit & F.coalesce(F.expr(update_when), F.lit(False))
     upd = {c.lower() for c in updates}
     updated = joined.select(*[
         (F.when(hit, F.col(f"source.`{c}`")).otherwise(F.col(f"target.`{c}`"))

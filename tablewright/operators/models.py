@@ -52,7 +52,7 @@ class IncrementalTable:
     def __init__(self, warehouse: Warehouse, name: str, *, unique_key=None,
                  strategy=None, predicates=None, on_schema_change: str = "ignore",
                  update_columns=None, exclude_columns=None, partition_by=None,
-                 check_batch_keys: bool = False):
+                 check_batch_keys: bool = False, update_when: str | None = None):
         if update_columns and exclude_columns:
             raise ValueError("give either update_columns or exclude_columns, not both")
         self.wh = warehouse
@@ -66,6 +66,7 @@ class IncrementalTable:
         self.exclude_columns = exclude_columns
         self.partition_by = partition_by
         self.check_batch_keys = check_batch_keys
+        self.update_when = update_when
 
     def exists(self) -> bool:
         return self.wh.exists(self.name)
@@ -116,7 +117,8 @@ class IncrementalTable:
         kwargs = {"update_columns": self.update_columns, "exclude_columns": self.exclude_columns}
         if self.strategy_name == "merge" and self.unique_key:
             nxt = inc.merge(target, batch, self.unique_key, self.update_columns,
-                            self.exclude_columns, self.predicates, with_action=True)
+                            self.exclude_columns, self.predicates, with_action=True,
+                            update_when=self.update_when)
             obs_cols = [F.count_if(F.col("__tw_action") == "update").alias("updated"),
                         F.count_if(F.col("__tw_action") == "insert").alias("inserted")]
             from pyspark.sql import Observation

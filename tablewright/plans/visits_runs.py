@@ -445,3 +445,18 @@ WITH d AS (SELECT DISTINCT * FROM visits),
               JOIN last_run l ON t.visit_id = l.visit_id AND t.r = l.r GROUP BY t.visit_id)
 SELECT d.* FROM d JOIN pick USING (visit_id, batch_no)
 """
+
+
+# ------------------------------------------------------- schema evolution
+def merge_evolving_batches(spark: SparkSession, batches: list[tuple[str, DataFrame]], job: str,
+                           on_schema_change: str = "ignore", *,
+                           wh: Warehouse | None = None) -> IncrementalTable:
+    """Upsert ``(run_key, batch)`` pairs by visit_id in order while the
+    batches' schema changes, under ``on_schema_change``.  With ``fail`` the
+    first changed batch raises :class:`SchemaChangeError` before anything is
+    written, leaving the table as the last completed run published it."""
+    table = IncrementalTable(wh or job_warehouse(spark, job), job, strategy="merge",
+                             unique_key="visit_id", on_schema_change=on_schema_change)
+    for key, batch in batches:
+        table.apply(batch, key)
+    return table
