@@ -117,8 +117,9 @@ def merge(target: DataFrame | None, batch: DataFrame, unique_key,
     count once.
 
     ``update_when`` (SQL over ``target`` and ``source``) lets a matched row
-    take the batch values only when it holds.  ``update_columns`` limits the update; ``exclude_columns`` updates all but
-    the listed ones (matched without case).  Giving both is an error.  Key
+    take the batch values only when it holds.  ``update_columns`` limits the
+    update; ``exclude_columns`` updates all but the listed ones (matched
+    without case).  Giving both is an error.  Key
     columns are never updated; a table made only of key columns is insert-only.
     """
     if update_columns and exclude_columns:
@@ -139,29 +140,40 @@ def merge(target: DataFrame | None, batch: DataFrame, unique_key,
         excluded = {c.lower() for c in (exclude_columns or [])}
         updates = [c for c in target.columns
                    if c.lower() not in key_set and c.lower() not in excluded]
-    cond = _match_condition(keys, predicates)
-
-    src = batch.withColumn("__tw_src", F.lit(True))
-    joined = target.alias("target").join(src.alias("source"), cond, "left")
-    hit = F.col("source.__tw_src").isNotNull()
+    cond = _match_sql(keys, predicates)
+    hit = "source.__tw_src IS NOT NULL"
     if update_when:
         # A matched row whose batch row fails this condition keeps its values
         # (and the batch row is not inserted either).
-        hit = hit & F.coalesce(F.expr(update_when), F.lit(False))
+        hit = f"({hit} AND COALESCE(({update_when}), false))"
     upd = {c.lower() for c in updates}
-    updated = joined.select(*[
-        (F.when(hit, F.col(f"source.`{c}`")).otherwise(F.col(f"target.`{c}`"))
-         if c.lower() in upd else F.col(f"target.`{c}`")).alias(c)
-        for c in target.columns],
-        *([F.when(hit, F.lit("update")).alias("__tw_action")] if with_action else []))
-
+    projection = ", ".join(
+        (f"CASE WHEN {hit} THEN source.`{c}` ELSE target.`{c}` END AS `{c}`"
+         if c.lower() in upd else f"target.`{c}` AS `{c}`") for c in target.columns)
     tgt_cols = list(dict.fromkeys(keys + [_resolve(target, c)
                                           for c in _columns_used(predicates, "target")]))
-    inserts = batch.alias("source").join(target.select(*tgt_cols).alias("target"),
-                                         cond, "left_anti")
-    if with_action:
-        inserts = inserts.withColumn("__tw_action", F.lit("insert"))
-    return updated.unionByName(inserts)
+    action_u = f", CASE WHEN {hit} THEN 'update' END AS __tw_action" if with_action else ""
+    action_i = ", 'insert' AS __tw_action" if with_action else ""
+    # One statement: matched target rows take the batch values, and batch
+    # rows that match nothing are added.  The target side of the anti join
+    # reads only the key and predicate columns.
+    return target.sparkSession.sql(
+        f"""
+        SELECT {projection}{action_u}
+        FROM {{target}} AS target
+        LEFT JOIN (SELECT *, true AS __tw_src FROM {{batch}}) AS source ON {cond}
+        UNION ALL
+        SELECT source.*{action_i}
+        FROM {{batch}} AS source
+        LEFT ANTI JOIN (SELECT {", ".join(f"`{c}`" for c in tgt_cols)} FROM {{target}}) AS target
+          ON {cond}
+        """, target=target, batch=batch)
+
+
+def _match_sql(keys: Sequence[str], predicates: Sequence[str] | None) -> str:
+    parts = [f"target.`{k}` = source.`{k}`" for k in keys]
+    parts += [f"({p})" for p in predicates or []]
+    return " AND ".join(parts)
 
 
 def assert_unique_batch_keys(batch: DataFrame, unique_key) -> None:

@@ -114,6 +114,9 @@ def apply_change(target: DataFrame | None, batch: DataFrame, policy: str = "igno
     """
     if target is None:
         return None, batch, SchemaChange()
+    if [(f.name.lower(), f.dataType) for f in target.schema.fields] == \
+            [(f.name.lower(), f.dataType) for f in batch.schema.fields]:
+        return target, batch, SchemaChange()
     change = plan_change(target.schema, batch.schema, policy)
     cols = []
     for f in target.schema.fields:
