@@ -251,17 +251,19 @@ def _partitioned_table(spark: SparkSession, wh: Warehouse, name: str, schema, pa
 
 
 def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, part: str,
-                          touched: list, staging: str) -> None:
+                          touched: list) -> None:
     """Replace the partitions ``touched`` of ``table`` by ``rows``.
 
-    ``rows`` is staged first (it reads the table it replaces), then written
-    with dynamic partition overwrite, which rewrites only partitions that
-    receive rows; touched partitions that end up empty are dropped."""
-    rows.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.parquet(staging)
+    Written with dynamic partition overwrite, which rewrites only partitions
+    that receive rows (all rows are read before any partition is replaced);
+    touched partitions that end up empty are dropped.  The partition values
+    written are observed during the write, so no second pass is needed."""
+    from pyspark.sql import Observation
+    obs = Observation(f"partitions_{abs(hash((table, tuple(map(str, touched)))))}")
+    observed = rows.observe(obs, F.collect_set(F.col(part)).alias("present"))
     with session_conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
-        staged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    present = {r[0] for r in staged.select(part).distinct().collect()}
+        observed.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    present = set(obs.get["present"])
     for value in touched:
         if value is not None and value not in present:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{part}` = '{value}')")
@@ -293,8 +295,7 @@ def visits_partitioned_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         part = target.where(scope)
         from tablewright.operators.incremental import merge
         nxt = merge(part, batch, "visit_id")
-        _overwrite_partitions(spark, table, nxt, "state", touched,
-                              f"{wh.root}/_staging/visits_by_state/{i:04d}")
+        _overwrite_partitions(spark, table, nxt, "state", touched)
     return spark.table(table).select(*VISIT_COLUMNS)
 
 
@@ -326,8 +327,7 @@ def visits_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         if None in touched:
             scope = scope | F.col("last_visit_date").isNull()
         totals = daily_totals(current.read().where(scope))
-        _overwrite_partitions(spark, table, totals, "last_visit_date", touched,
-                              f"{wh.root}/_staging/visits_daily/{i:04d}")
+        _overwrite_partitions(spark, table, totals, "last_visit_date", touched)
     return spark.table(table).select("last_visit_date", "state", "n_visits",
                                      "total_amount", "total_count")
 
