@@ -120,8 +120,8 @@ class Warehouse:
             return self.spark.createDataFrame([], m.schema)
         reader = self.spark.read.schema(m.schema)
         if m.partition_by:
-            # Partition values are read back from the folder names; keep them
-            # as text so that '01' stays '01' and NULL stays NULL.
+            # Partition values are read back from the folder names, typed by
+            # the stored schema.
             reader = reader.option("basePath", m.segments[0])
             if len(m.segments) != 1:
                 raise ValueError("partitioned tables are kept in one folder")
@@ -315,17 +315,13 @@ class Warehouse:
             f"LOCATION '{m.segments[0]}'")
 
     # ---------------------------------------------------------------- catalog
-    def publish_view(self, name: str, df_or_sql, *, comment: str | None = None,
+    def publish_view(self, name: str, sql: str, *, comment: str | None = None,
                      column_comments: dict[str, str] | None = None) -> str:
-        """Create or replace a catalog view ``database.name``.
-
-        ``df_or_sql`` is SQL text, or a DataFrame read from a published table
-        (its manifest folders become the view's source)."""
+        """Create or replace the catalog view ``database.name`` over the
+        SELECT ``sql`` (see :meth:`source_sql` to read a published table)."""
         if not self.database:
             raise ValueError("views need a catalog database")
-        body = df_or_sql if isinstance(df_or_sql, str) else None
-        if body is None:
-            raise TypeError("pass the view's SELECT as text")
+        body = sql
         view = f"`{self.database}`.`{name}`"
         cols = ""
         if column_comments:

@@ -11,7 +11,6 @@ from tablewright.operators.models import IncrementalTable
 from tablewright.operators.publish import Warehouse
 from tablewright.plans.common import latest_per_key
 from tablewright.plans.seeds import load_members
-from tablewright.sources.csv_text import parse_lines
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: StructType,
