@@ -44,7 +44,9 @@ def stage_batches(wh: Warehouse, df: DataFrame, column: str, name: str
     would, instead of scanning the whole feed once per run.  Only the
     distinct batch values (one per run) reach the driver.
     """
-    wh.publish(name, df, partition_by=[column])
+    # Sorting within each task keeps one open file per task while writing;
+    # a feed delivered as one folder per batch needs no landing at all.
+    wh.publish(name, df.sortWithinPartitions(column), partition_by=[column])
     staged = wh.read(name)
     values = sorted(r[0] for r in staged.select(column).distinct().collect())
     return [(f"{column}={v}", staged.where(F.col(column) == F.lit(v))) for v in values]
