@@ -213,3 +213,29 @@ WITH v AS (""" + LATEST_VISIT_PER_ID_SQL + """), p AS (""" + CURRENT_PEOPLE_SQL
 SELECT v.state, count(*) AS n_visits, sum(v.amount) AS total_amount
 FROM v JOIN p ON v.person_id = p.person_id WHERE p.is_active GROUP BY v.state
 """
+
+
+def visits_bucketed_person_totals(spark: SparkSession, data_dir: str,
+                                  num_buckets: int = 8) -> DataFrame:
+    """Current visits and spend per current person who has visits, joined
+    from visits and people tables both stored in ``num_buckets`` buckets by
+    person_id: the join and the aggregation read co-located buckets, so
+    neither side is shuffled however large the tables grow."""
+    wh = job_warehouse(spark, "visits_bucketed_person_totals", catalog=True)
+    wh.publish("visits_by_person", current_visits(_t(spark, data_dir, "visits")),
+               bucket_by=["person_id"], num_buckets=num_buckets)
+    wh.publish("people_by_person", current_people(_t(spark, data_dir, "people_changes")),
+               bucket_by=["person_id"], num_buckets=num_buckets)
+    v = wh.read("visits_by_person")
+    p = wh.read("people_by_person").select("person_id")
+    return (v.join(p, "person_id").groupBy("person_id")
+            .agg(F.count(F.lit(1)).alias("n_visits"),
+                 F.sum("amount").cast("decimal(28,2)").alias("total_amount")))
+
+
+BUCKETED_PERSON_TOTALS_SQL = """
+SELECT v.person_id, count(*) AS n_visits, CAST(sum(v.amount) AS DECIMAL(28,2)) AS total_amount
+FROM (""" + LATEST_VISIT_PER_ID_SQL + """) v JOIN (""" + CURRENT_PEOPLE_SQL + """) p
+  ON v.person_id = p.person_id
+GROUP BY v.person_id
+"""

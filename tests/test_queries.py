@@ -48,6 +48,7 @@ FAST = [
     (reports.source_freshness, reports.FRESHNESS_SQL),
     (reports.sql_model_passthrough, reports.SQL_MODEL_SQL),
     (people_history.user_event_history, people_history.USER_EVENT_HISTORY_SQL),
+    (reports.visits_bucketed_person_totals, reports.BUCKETED_PERSON_TOTALS_SQL),
 ]
 
 
