@@ -164,6 +164,11 @@ class Warehouse:
              .option("path", segment).mode("errorifexists").saveAsTable(catalog_table))
             num_buckets = n
         else:
+            if partition_by:
+                # Cluster rows by partition value so each folder gets a few
+                # files; the rebalance lets AQE split a hot value over several
+                # tasks and merge small ones.
+                observed = observed.hint("rebalance", *partition_by)
             writer = observed.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
