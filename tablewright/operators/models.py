@@ -52,7 +52,8 @@ class IncrementalTable:
     def __init__(self, warehouse: Warehouse, name: str, *, unique_key=None,
                  strategy=None, predicates=None, on_schema_change: str = "ignore",
                  update_columns=None, exclude_columns=None, partition_by=None,
-                 check_batch_keys: bool = False, update_when: str | None = None):
+                 check_batch_keys: bool = False, update_when: str | None = None,
+                 compact_after: int = 64):
         if update_columns and exclude_columns:
             raise ValueError("give either update_columns or exclude_columns, not both")
         self.wh = warehouse
@@ -67,6 +68,7 @@ class IncrementalTable:
         self.partition_by = partition_by
         self.check_batch_keys = check_batch_keys
         self.update_when = update_when
+        self.compact_after = compact_after
 
     def exists(self) -> bool:
         return self.wh.exists(self.name)
@@ -107,6 +109,8 @@ class IncrementalTable:
             aligned = batch.select(*target.columns)
             if change is None or change.empty:
                 m = self.wh.publish(self.name, aligned, mode="append", run_key=run_key)
+                if len(m.segments) > self.compact_after:
+                    self.compact()
             else:
                 m = self.wh.publish(self.name, target.unionByName(aligned), run_key=run_key)
             return RunResult(run_key, True, rows_written=m.rows_written or 0,
@@ -137,6 +141,11 @@ class IncrementalTable:
                          elapsed_ms=int((time.monotonic() - started) * 1000),
                          schema_change=change)
 
+    def compact(self) -> Manifest:
+        """Rewrite an append-only table's folders as one (rows unchanged, run
+        log kept), so that reads stay cheap however many runs appended."""
+        return self.wh.publish(self.name, self.read(), partition_by=self.partition_by)
+
     def apply_all(self, batches: Iterable[tuple[str, DataFrame]]) -> list[RunResult]:
         """Apply ``(run_key, batch)`` pairs in order, skipping applied runs."""
         return [self.apply(b, k) for k, b in batches]

@@ -147,3 +147,14 @@ def test_partitioned_publish_reads_one_partition(spark, target):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(state" in plan
     assert wh.read("t").where(F.col("state").isNull()).count() == 0
+
+
+def test_append_folders_are_compacted(spark, target, batch):
+    wh = Warehouse(spark, new_run_dir(spark, "test_compact"))
+    table = IncrementalTable(wh, "t", strategy="append", compact_after=3)
+    for i in range(5):
+        table.apply(batch if i else target, f"run={i}")
+    m = wh.manifest("t")
+    assert len(m.segments) <= 3
+    assert table.read().count() == 4 + 4 * 4
+    assert not table.apply(batch, "run=2").applied
