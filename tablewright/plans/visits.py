@@ -74,6 +74,9 @@ def visits_empty_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_table(wh, "visits_current_empty", current_visits(empty_input))
 
 
+EMPTY_BUILD_SQL = "SELECT * FROM (" + LATEST_VISIT_PER_ID_SQL + ") WHERE false"
+
+
 # ----------------------------------------------------------------- reports
 def top_places_by_visits(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` places (state, county, city) with the most current visit

@@ -378,6 +378,9 @@ def custom_incremental_strategy(spark: SparkSession, data_dir: str,
 
 ALL_VISIT_ROWS_SQL = "SELECT * FROM visits"
 
+RECONCILE_DIFFERENCES_SQL = ("SELECT *, 'a_only' AS side, CAST(0 AS BIGINT) AS n FROM visits "
+                             "WHERE false")
+
 HIGH_WATER_ROWS_SQL = """
 WITH m AS (SELECT batch_no, max(updated_at) AS mx FROM visits GROUP BY batch_no),
      c AS (SELECT batch_no, max(mx) OVER (ORDER BY batch_no

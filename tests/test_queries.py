@@ -49,6 +49,8 @@ FAST = [
     (reports.sql_model_passthrough, reports.SQL_MODEL_SQL),
     (people_history.user_event_history, people_history.USER_EVENT_HISTORY_SQL),
     (reports.visits_bucketed_person_totals, reports.BUCKETED_PERSON_TOTALS_SQL),
+    (visits.visits_empty_build, visits.EMPTY_BUILD_SQL),
+    (seeds.seed_type_inference, seeds.SEED_TYPES_SQL),
 ]
 
 
