@@ -227,8 +227,10 @@ def _leaves(scratch: Scratch, sets: DataFrame, runs: int) -> DataFrame:
         pick = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(SAMPLED)).cast("int")
         child = lambda k: F.xxhash64("node", k, F.get("tokens", k))
         second = F.when(F.pmod(F.xxhash64("node", F.lit("second")), F.lit(4)) == 0, child(pick("b")))
-        nodes = (large.join(sets.select("set_key", "tokens"), "set_key")
-                 .select("set_key", F.explode(F.array_distinct(F.array_compact(F.array(child(pick("a")), second)))).alias("node")))
+        # Written, as the next level counts these rows and then joins them.
+        nodes = scratch.write(
+            large.join(sets.select("set_key", "tokens"), "set_key")
+            .select("set_key", F.explode(F.array_distinct(F.array_compact(F.array(child(pick("a")), second)))).alias("node")), f"split-{depth}")
     rows = found[0]
     for more in found[1:]:
         rows = rows.unionByName(more)
