@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.tables import corpus_table, unique_columns
 
 MAX_EPOCHS = 3
-ROWS_PER_DRAW = 50_000
+ROWS_PER_DRAW = 2_000
 WORD = r"[^\x20\x09-\x0D]+"
 ADDED = ["size", "source_size", "target", "taken"]
 
