@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tablewright.llm.tables import corpus_table, unique_columns
 from tablewright.llm.words import batches_of
 
-TAG_SCORE = -0.6
+# Links count against a region more than other tags: menus are made of them.
+LINK_SCORE, TAG_SCORE = -0.8, -0.05
 MOST_LABELLED = 2000
 PRIOR_WORDS = 200.0
 NAMELESS_SHARE = 0.9
@@ -57,7 +58,7 @@ class Block:
 
     text: str
     kinds: tuple[str, ...]
-    tags_before: int
+    tag_score: float
     labelled: bool
 
 
@@ -74,7 +75,7 @@ def text_blocks(page: str) -> Iterator[Block]:
     around each; unclosed and stray tags are tolerated."""
     stack: list[tuple[str, tuple[str, ...], bool]] = []
     parts: list[str] = []
-    at = tags = 0
+    at, tags = 0, 0.0
 
     def flush() -> Iterator[Block]:
         nonlocal tags
@@ -82,7 +83,7 @@ def text_blocks(page: str) -> Iterator[Block]:
         parts.clear()
         if text and not any(hidden for _, _, hidden in stack):
             yield Block(text, tuple(k for _, kinds, _ in stack for k in kinds), tags, any(n in ("article", "main") for n, _, _ in stack))
-            tags = 0
+            tags = 0.0
 
     while at < len(page):
         found = _TOKEN.search(page, at)
@@ -94,7 +95,7 @@ def text_blocks(page: str) -> Iterator[Block]:
         if not found[2]:
             continue
         closing, name, attributes = found[1], found[2].lower(), found[3] or ""
-        tags += 1
+        tags += LINK_SCORE if name == "a" and not closing else TAG_SCORE
         if name in BLOCKS or name in HIDDEN:
             yield from flush()
         if closing:
@@ -132,9 +133,9 @@ class BlockWeights:
         for i, (block, score) in enumerate(zip(blocks, scores)):
             if total <= 0:
                 total, start = 0.0, i
-            else:
-                total += TAG_SCORE * block.tags_before
-            total += score * (1 + block.text.count(" "))
+            # Something else inside a content element is left out, but parts nothing.
+            within = any(k in CONTENT for k in block.kinds)
+            total += block.tag_score + (max(score, 0.0) if within else score) * (1 + block.text.count(" "))
             if total > best:
                 best, chosen = total, (start, i + 1)
         return "\n".join(b.text for b, s in zip(blocks[slice(*chosen)], scores[slice(*chosen)]) if s > 0)
