@@ -26,7 +26,7 @@ from tablewright.llm.words import batches_of, comparable_text, hash_spans, shing
 BITS = 64
 RADIUS = 3
 LONGEST_WEIGHED_WORD = 8
-ROWS_PER_RANGE = 20_000
+ROWS_PER_RANGE = 4_000
 
 
 def simhash(texts: pa.Array) -> np.ndarray:
