@@ -64,7 +64,8 @@ def convert_text(col: Column, data_type: str) -> Column:
     """Strict conversion of text to ``data_type``; NULL when it does not convert.
 
     Integers (scale-0 decimals, bigint, int): optional sign and digits,
-    surrounding spaces ignored, at most the type's digits.  Decimals: a
+    surrounding spaces ignored, within the type's range (a decimal: at most
+    its digits).  Decimals: a
     decimal number, exponent allowed, rounded half up, NULL if it does not
     fit.  Dates: exactly ``yyyy-MM-dd`` and a real date.  Sized text: kept as
     is if no longer than the size.  Other types: Spark's cast, NULL on failure.
@@ -72,11 +73,10 @@ def convert_text(col: Column, data_type: str) -> Column:
     t = data_type.lower().replace(" ", "")
     dec = re.match(r"^(?:decimal|numeric)\((\d+),(\d+)\)$", t)
     if dec and int(dec.group(2)) == 0 or t in ("bigint", "int", "integer", "smallint"):
-        digits = int(dec.group(1)) if dec else {"bigint": 18, "int": 9, "integer": 9,
-                                                "smallint": 4}[t]
         trimmed = F.trim(col)
-        ok = F.regexp_like(trimmed, F.lit(SIGNED_INTEGER_TEXT)) & (
-            F.length(F.regexp_replace(trimmed, "^[+-]", "")) <= digits)
+        ok = F.regexp_like(trimmed, F.lit(SIGNED_INTEGER_TEXT))
+        if dec:
+            ok &= F.length(F.regexp_replace(trimmed, "^[+-]", "")) <= int(dec.group(1))
         return F.when(ok, trimmed.try_cast(t))
     if dec:
         return F.when(F.regexp_like(col, F.lit(DECIMAL_NUMBER_TEXT)), col.try_cast(t))

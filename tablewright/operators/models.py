@@ -52,7 +52,7 @@ class IncrementalTable:
     def __init__(self, warehouse: Warehouse, name: str, *, unique_key=None,
                  strategy=None, predicates=None, on_schema_change: str = "ignore",
                  update_columns=None, exclude_columns=None, partition_by=None,
-                 check_batch_keys: bool = False, update_when: str | None = None,
+                 check_batch_keys: bool = True, update_when: str | None = None,
                  compact_after: int = 64):
         if update_columns and exclude_columns:
             raise ValueError("give either update_columns or exclude_columns, not both")
@@ -80,10 +80,13 @@ class IncrementalTable:
         return run_key in self.wh.applied_runs(self.name)
 
     def full_refresh(self, df: DataFrame, run_key: str | None = None) -> Manifest:
-        """Discard the stored state and publish ``df``; the old state is not read."""
+        """Discard the stored state and its run log and publish ``df``; the old
+        state is not read."""
         if self.strategy_name == "merge":
             df = df.dropDuplicates()
-        return self.wh.publish(self.name, df, run_key=run_key, partition_by=self.partition_by)
+            if self.check_batch_keys:
+                inc.assert_unique_batch_keys(df, self.unique_key)
+        return self.wh.publish(self.name, df, run_key=run_key, new_run_log=True, partition_by=self.partition_by)
 
     def apply(self, batch: DataFrame, run_key: str) -> RunResult:
         started = time.monotonic()

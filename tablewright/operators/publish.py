@@ -78,6 +78,7 @@ class Warehouse:
         self.fs = FileSystem(spark, self.root)
         self.database = database
         self._own_segments: set[str] = set()
+        self._registered: dict[str, dict] = {}
         self._cache: dict[str, Manifest | None] = {}
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
@@ -133,14 +134,17 @@ class Warehouse:
         return f"{self.root}/{name}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
 
     def publish(self, name: str, df: DataFrame, *, mode: str = "replace",
-                run_key: str | None = None, partition_by: list[str] | None = None,
+                run_key: str | None = None, new_run_log: bool = False,
+                partition_by: list[str] | None = None,
                 bucket_by: list[str] | None = None, num_buckets: int | None = None,
                 info: dict | None = None) -> Manifest:
         """Write ``df`` as the next state of ``name`` (``mode='replace'``) or
         as rows added to it (``mode='append'``), then commit a manifest.
 
         ``run_key`` names the run; it is recorded so that callers can skip a
-        run that was already applied.  Returns the committed manifest, whose
+        run that was already applied.  ``new_run_log`` forgets the runs before,
+        for a table that starts again.  An empty string cannot be told from NULL
+        in a partition's folder name, so it stops the write.  Returns the committed manifest, whose
         ``rows_written`` counts the rows written by this call.
         """
         if mode not in ("replace", "append"):
@@ -169,6 +173,10 @@ class Warehouse:
                 # files; the rebalance lets AQE split a hot value over several
                 # tasks and merge small ones.
                 observed = observed.hint("rebalance", *partition_by)
+                for f in df.schema.fields:
+                    if f.name in partition_by and f.dataType.typeName() == "string":
+                        observed = observed.withColumn(f.name, F.when(F.col(f.name) == "", F.raise_error(F.lit(
+                            f"empty string in partition column {f.name}"))).otherwise(F.col(f.name)))
             writer = observed.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
@@ -184,7 +192,7 @@ class Warehouse:
         else:
             segments = [segment]
             schema = df.schema
-        runs = (list(prev.runs) if prev else []) + ([run_key] if run_key else [])
+        runs = (list(prev.runs) if prev and not new_run_log else []) + ([run_key] if run_key else [])
         manifest = Manifest(seq=seq, segments=segments, schema=schema, runs=runs,
                             rows_written=rows, partition_by=partition_by,
                             bucket_by=bucket_by, num_buckets=num_buckets,
@@ -300,6 +308,8 @@ class Warehouse:
         self.fs.write_text_atomic(f"{self._manifest_dir(name)}/{manifest.seq:08d}.json",
                                   manifest.to_json())
         self._cache[name] = manifest
+        if name in self._registered:
+            self.register_table(name, **self._registered[name])
 
     def _drop_own(self, old: Manifest, keep: set[str]) -> None:
         for seg in old.segments:
@@ -349,13 +359,30 @@ class Warehouse:
             raise ValueError("a view over a multi-folder table needs a stored copy")
         return f"SELECT * FROM parquet.`{m.segments[0]}`"
 
+    def _is_table(self, name: str) -> bool:
+        full = f"{self.database}.{name}"
+        return self.spark.catalog.tableExists(full) and self.spark.catalog.getTable(full).tableType != "VIEW"
+
     def register_table(self, name: str, *, comment: str | None = None,
                        column_comments: dict[str, str] | None = None) -> str:
-        """Register the published folder of ``name`` as a catalog table
-        ``database.name`` with table and column comments."""
+        """Register the published state of ``name`` as ``database.name`` with
+        table and column comments.  The name follows every later state that this
+        warehouse publishes.  A table kept in several folders is registered as
+        a view over them."""
         if not self.database:
             raise ValueError("tables need a catalog database")
         m = self.manifest(name)
+        self._registered[name] = {"comment": comment, "column_comments": column_comments}
+        if len(m.segments) > 1:
+            if self._is_table(name):
+                self.spark.sql(f"DROP TABLE `{self.database}`.`{name}`")
+            columns = ", ".join(f"`{f.name}`" for f in m.schema.fields)
+            # Folders of an older schema lack its later columns.
+            parts = [self.spark.read.parquet(s).schema.fieldNames() for s in m.segments]
+            selects = [f"SELECT {', '.join(f'`{f.name}`' if f.name in have else f'CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`' for f in m.schema.fields)} FROM parquet.`{s}`"
+                       for s, have in zip(m.segments, parts)]
+            return self.publish_view(name, f"SELECT {columns} FROM ({' UNION ALL '.join(selects)})", comment=comment,
+                                     column_comments={f.name: (column_comments or {}).get(f.name, "") for f in m.schema.fields})
         table = f"`{self.database}`.`{name}`"
         cols = ", ".join(
             f"`{f.name}` {f.dataType.simpleString()}"
@@ -366,8 +393,7 @@ class Warehouse:
         if m.partition_by:
             parts = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in m.partition_by) + ")"
         com = f" COMMENT {sql_string(comment)}" if comment else ""
-        self.spark.sql(f"DROP VIEW IF EXISTS {table}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"DROP {'TABLE' if self._is_table(name) else 'VIEW'} IF EXISTS {table}")
         self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{parts}{com} "
                        f"LOCATION '{m.segments[0]}'")
         if m.partition_by:

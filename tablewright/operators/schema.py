@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, CharType, DataType, DecimalType, DoubleType,
-                               FloatType, IntegerType, LongType, ShortType, StringType,
+                               FloatType, IntegerType, LongType, NumericType, ShortType, StringType,
                                StructField, StructType, VarcharType)
 
 POLICIES = ("ignore", "append_new_columns", "sync_all_columns", "fail")
@@ -71,6 +71,28 @@ def widened_type(old: DataType, new: DataType) -> DataType | None:
     return None
 
 
+def common_type(old: DataType, new: DataType) -> DataType | None:
+    """The type that holds the values of both without loss, else None.  Types
+    that are not both numbers keep the old one, which the batch is cast to."""
+    wider = widened_type(old, new)
+    if wider is not None:
+        return wider
+    if not (isinstance(old, NumericType) and isinstance(new, NumericType)) or widened_type(new, old) is not None:
+        return old
+    whole, scale = [], []
+    for t in (old, new):
+        if isinstance(t, DecimalType):
+            whole.append(t.precision - t.scale)
+            scale.append(t.scale)
+        elif type(t) in _INTEGRAL_DIGITS:
+            whole.append(_INTEGRAL_DIGITS[type(t)])
+            scale.append(0)
+        else:
+            return None
+    precision = max(whole) + max(scale)
+    return DecimalType(precision, max(scale)) if precision <= 38 else None
+
+
 def plan_change(target: StructType, batch: StructType, policy: str = "ignore") -> SchemaChange:
     if policy not in POLICIES:
         raise ValueError(f"unknown on_schema_change policy {policy!r}")
@@ -85,8 +107,11 @@ def plan_change(target: StructType, batch: StructType, policy: str = "ignore") -
             change.drop.append(f.name)
     for name, tf in tgt.items():
         if name in src and tf.dataType != src[name].dataType:
-            w = widened_type(tf.dataType, src[name].dataType)
-            if w is not None and w != tf.dataType:
+            w = common_type(tf.dataType, src[name].dataType)
+            if w is None:
+                raise SchemaChangeError(f"no type holds both {tf.dataType.simpleString()} and "
+                                        f"{src[name].dataType.simpleString()} of column {tf.name} without loss")
+            if w != tf.dataType:
                 change.widen[tf.name] = w
     if policy == "fail":
         narrower = [n for n, tf in tgt.items()

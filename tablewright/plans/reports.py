@@ -71,7 +71,7 @@ GROUP BY p.person_id
 def people_without_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current people with no visit record at all."""
     people = current_people(_t(spark, data_dir, "people_changes")).select("person_id")
-    visitors = _t(spark, data_dir, "visits").where(F.col("person_id").isNotNull()).select("person_id")
+    visitors = _t(spark, data_dir, "visits").where(F.col("person_id").isNotNull()).select("person_id").distinct()
     return people.join(visitors, "person_id", "left_anti")
 
 

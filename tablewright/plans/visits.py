@@ -281,7 +281,7 @@ def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     last = v.agg(F.max("batch_no")).scalar()
     first = v.where(F.col("batch_no") == 0).select("person_id")
     final = v.where(F.col("batch_no") == last).select("person_id")
-    return first.join(final, "person_id", "left_semi").distinct()
+    return first.distinct().join(final.distinct(), "person_id", "left_semi")
 
 
 RETURNING_VISITORS_SQL = """
@@ -296,7 +296,7 @@ def lapsed_visitors(spark: SparkSession, data_dir: str, second_half_from: int =
     of the year (batch ``second_half_from`` or later)."""
     v = _visits(spark, data_dir).where(F.col("person_id").isNotNull())
     first = v.where(F.col("batch_no") == 0).select("person_id").distinct()
-    later = v.where(F.col("batch_no") >= second_half_from).select("person_id")
+    later = v.where(F.col("batch_no") >= second_half_from).select("person_id").distinct()
     return first.join(later, "person_id", "left_anti")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.checks import relations_diff
 from tablewright.operators.incremental import high_water_filter
 from tablewright.operators.models import IncrementalTable, materialize_view
-from tablewright.operators.publish import Warehouse
+from tablewright.operators.publish import Warehouse, sql_string
 from tablewright.plans.common import job_warehouse, latest_per_key, session_conf, stage_batches
 from tablewright.plans.visits import LATEST_VISIT_PER_ID_SQL, VISIT_COLUMNS, current_visits
 from tablewright.sources import read_table
@@ -260,13 +260,15 @@ def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, part
     written are observed during the write, so no second pass is needed."""
     from pyspark.sql import Observation
     obs = Observation(f"partitions_{abs(hash((table, tuple(map(str, touched)))))}")
-    observed = rows.observe(obs, F.collect_set(F.col(part)).alias("present"))
+    observed = rows.observe(obs, F.collect_set(F.col(part)).alias("present"),
+                            F.count_if(F.col(part).isNull()).alias("nulls"))
     with session_conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
         observed.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    present = set(obs.get["present"])
+    present = set(obs.get["present"]) | ({None} if obs.get["nulls"] else set())
     for value in touched:
-        if value is not None and value not in present:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{part}` = '{value}')")
+        if value not in present:
+            spec = "NULL" if value is None else sql_string(str(value))
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{part}` = {spec})")
 
 
 def visits_partitioned_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,13 +26,19 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
     return writer.start()
 
 
+def run_key(checkpoint: str, batch_id: int) -> str:
+    """A micro-batch's key in the run log.  Batch numbers begin again with each
+    checkpoint, so the key names that as well."""
+    return f"{checkpoint}#micro_batch={batch_id}"
+
+
 def append_stream(stream: DataFrame, wh: Warehouse, name: str, checkpoint: str, *,
                   available_now: bool = True) -> StreamingQuery:
     """Append every micro-batch to ``name`` (exact repeats kept)."""
     table = IncrementalTable(wh, name, strategy="append")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, f"micro_batch={batch_id}")
+        table.apply(batch, run_key(checkpoint, batch_id))
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -59,7 +65,7 @@ def merge_stream(stream: DataFrame, wh: Warehouse, name: str, checkpoint: str, *
     table = IncrementalTable(wh, name, strategy=latest_batch_wins, unique_key=key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch, f"micro_batch={batch_id}")
+        table.apply(batch, run_key(checkpoint, batch_id))
 
     return _run(stream, handle, checkpoint, available_now)
 
@@ -77,7 +83,7 @@ def members_seed_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, *,
     lines = IncrementalTable(wh, "members_lines", strategy="append")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        key = f"micro_batch={batch_id}"
+        key = run_key(checkpoint, batch_id)
         batch = batch.where(F.col("file_name").startswith("members_"))
         lines.apply(batch, key)
         touched = batch.select("file_name").distinct()

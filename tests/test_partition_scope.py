@@ -59,3 +59,12 @@ def test_snapshot_runs_keep_closed_history_folders(spark):
         assert sorted(os.listdir(seg.replace("file:", ""))) == listing[seg]
     assert snap.history().where("k = 1").count() == 4
     assert snap.history().where("valid_to IS NULL").count() == 2
+
+
+def test_emptied_null_partition_is_dropped(spark):
+    wh = job_warehouse(spark, "null_partition", catalog=True)
+    schema = spark.createDataFrame([], "id int, state string").schema
+    table = _partitioned_table(spark, wh, "t", schema, "state")
+    for rows in ([(1, None), (2, "TX")], [(1, "TX"), (2, "TX")]):
+        _overwrite_partitions(spark, table, spark.createDataFrame(rows, schema), "state", [None, "TX"])
+        assert sorted(map(tuple, spark.table(table).collect())) == rows

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tablewright.operators.models import IncrementalTable
 from tablewright.plans.common import job_warehouse
-from tablewright.streaming.loads import append_stream, merge_stream, read_stream
+from tablewright.streaming.loads import append_stream, merge_stream, read_stream, run_key
 
 SCHEMA = "visit_id bigint, batch_no int, v string"
 
@@ -33,4 +33,4 @@ def test_append_and_merge_streams_survive_restarts(spark):
     assert merged == [(1, 3, "a3"), (2, 0, "b"), (3, 1, "c")]
     # A micro-batch replayed after a failure carries an applied run key.
     table = IncrementalTable(wh, "append_stream", strategy="append")
-    assert not table.apply(first, "micro_batch=0").applied
+    assert not table.apply(first, run_key(f"{wh.root}/ck_append_stream", 0)).applied
