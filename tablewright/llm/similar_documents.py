@@ -221,16 +221,18 @@ def _leaves(scratch: Scratch, sets: DataFrame, runs: int) -> DataFrame:
         level = scratch.write(nodes.join(sizes, "node"), f"nodes-{depth}")
         large = level.filter(F.col("n") > LEAF_SETS)
         if large.isEmpty() or depth == SPLITS:
-            found.append(level)
+            found.append(level.select("node", "set_key", "n"))
             break
-        found.append(level.filter(F.col("n") <= LEAF_SETS))
+        found.append(level.filter(F.col("n") <= LEAF_SETS).select("node", "set_key", "n"))
         pick = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(SAMPLED)).cast("int")
         child = lambda k: F.xxhash64("node", k, F.get("tokens", k))
         second = F.when(F.pmod(F.xxhash64("node", F.lit("second")), F.lit(4)) == 0, child(pick("b")))
-        # Written, as the next level counts these rows and then joins them.
+        # From here on the rows carry their samples, so only the first split looks
+        # them up.  They are written, as the next level counts and then joins them.
+        if depth == 1:
+            large = large.join(sets.select("set_key", "tokens"), "set_key")
         nodes = scratch.write(
-            large.join(sets.select("set_key", "tokens"), "set_key")
-            .select("set_key", F.explode(F.array_distinct(F.array_compact(F.array(child(pick("a")), second)))).alias("node")), f"split-{depth}")
+            large.select("set_key", "tokens", F.explode(F.array_distinct(F.array_compact(F.array(child(pick("a")), second)))).alias("node")), f"split-{depth}")
     rows = found[0]
     for more in found[1:]:
         rows = rows.unionByName(more)
