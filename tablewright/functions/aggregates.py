@@ -38,9 +38,3 @@ def listagg(col: str, delimiter: str = ",", order_by: str | None = None,
     if order_by:
         expr += f" WITHIN GROUP (ORDER BY `{order_by}`{' DESC' if descending else ''})"
     return F.expr(expr)
-
-
-def sum_decimal(col, precision: int = 28, scale: int = 2) -> Column:
-    """Sum of a decimal column as ``decimal(precision, scale)``; NULL if all
-    inputs are NULL."""
-    return F.sum(F.col(col) if isinstance(col, str) else col).cast(f"decimal({precision},{scale})")

@@ -18,12 +18,12 @@ def _schema_rows(spark, tables: dict[str, DataFrame]) -> DataFrame:
                                        "data_type string")
 
 
-def _unpivot(name: str, agg: DataFrame, columns: list[str], value: str) -> DataFrame:
-    return agg.unpivot([], [f"__{i}" for i in range(len(columns))], "__col", value).select(
+def _unpivot(name: str, agg: DataFrame, columns: list[str], value: str, *ids: str) -> DataFrame:
+    return agg.unpivot(list(ids), [f"__{i}" for i in range(len(columns))], "__col", value).select(
         F.lit(name).alias("table_name"),
         F.element_at(F.array(*[F.lit(c) for c in columns]),
                      (F.regexp_extract("__col", r"__(\d+)", 1).cast("int") + 1)).alias("column_name"),
-        F.col(value))
+        *ids, value)
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
@@ -33,12 +33,10 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         cols = df.columns
-        agg = df.agg(F.count(F.lit(1)).alias("__rows"),
+        agg = df.agg(F.count(F.lit(1)).alias("row_count"),
                      *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"__{i}")
                        for i, c in enumerate(cols)])
-        nulls = _unpivot(name, agg.drop("__rows"), cols, "null_count")
-        rows = agg.select(F.lit(name).alias("table_name"), F.col("__rows").alias("row_count"))
-        parts.append(nulls.join(rows, "table_name"))
+        parts.append(_unpivot(name, agg, cols, "null_count", "row_count"))
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)

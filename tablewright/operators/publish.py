@@ -203,41 +203,6 @@ class Warehouse:
             self._drop_own(prev, keep=set(segments))
         return manifest
 
-    def publish_parts(self, name: str, parts: list[tuple[str, DataFrame]], *,
-                      keep: list[str], schema: StructType, data_roles: set[str],
-                      run_key: str | None = None,
-                      info: dict | None = None) -> tuple[Manifest, dict[str, str], dict[str, int]]:
-        """Write several DataFrames as new folders and commit one manifest.
-
-        ``parts`` are ``(role, DataFrame)`` pairs.  Folders of a role in
-        ``data_roles`` become part of the table, after the already committed
-        folders in ``keep``; the others are side outputs of the run (such as a
-        change set), recorded in the manifest's ``info`` under their role.
-        This publishes an append-only part and a rewritten part of one table
-        together.  Returns the manifest, the folder and the row count per role.
-        """
-        prev = self.manifest(name)
-        seq = (prev.seq + 1) if prev else 1
-        paths, counts = {}, {}
-        for i, (role, part) in enumerate(parts):
-            segment = f"{self._new_segment(name, seq)}-{role}"
-            obs = Observation(f"part_{uuid.uuid4().hex[:8]}")
-            part.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(segment)
-            if role in data_roles:
-                self._own_segments.add(segment)
-            paths[role] = segment
-            counts[role] = int(obs.get.get("rows", 0))
-        runs = (list(prev.runs) if prev else []) + ([run_key] if run_key else [])
-        data = [paths[r] for r, _ in parts if r in data_roles]
-        m = Manifest(seq=seq, segments=list(keep) + data, schema=schema, runs=runs,
-                     rows_written=sum(counts.values()),
-                     info={**dict(info or {}), **{f"{r}_segment": p for r, p in paths.items()}},
-                     committed_at=time.time())
-        self._commit(name, m)
-        if prev is not None:
-            self._drop_own(prev, keep=set(m.segments))
-        return m, paths, counts
-
     def publish_roles(self, name: str, df: DataFrame, *, role_column: str, roles: list[str],
                       data_roles: set[str], keep: list[str], schema: StructType,
                       run_key: str | None = None, info: dict | None = None
@@ -277,32 +242,6 @@ class Warehouse:
             self._drop_own(prev, keep=set(m.segments))
         return m, paths, counts
 
-    def record_run(self, name: str, run_key: str, info: dict | None = None) -> Manifest:
-        """Commit a manifest that only records a run that changed no rows."""
-        prev = self.manifest(name)
-        if prev is None:
-            raise LookupError(f"table {name} has not been published")
-        m = Manifest(seq=prev.seq + 1, segments=list(prev.segments), schema=prev.schema,
-                     runs=list(prev.runs) + [run_key], rows_written=0,
-                     partition_by=prev.partition_by, bucket_by=prev.bucket_by,
-                     num_buckets=prev.num_buckets, catalog_table=prev.catalog_table,
-                     info=dict(info or {}), committed_at=time.time())
-        self._commit(name, m)
-        return m
-
-    def commit_external(self, name: str, segment: str, schema: StructType, *,
-                        run_key: str | None, partition_by: list[str] | None = None,
-                        rows_written: int | None = None, info: dict | None = None) -> Manifest:
-        """Commit a manifest for a folder the caller rewrote in place
-        (partition-scoped rewrites keep one folder across runs)."""
-        prev = self.manifest(name)
-        m = Manifest(seq=(prev.seq + 1) if prev else 1, segments=[segment], schema=schema,
-                     runs=(list(prev.runs) if prev else []) + ([run_key] if run_key else []),
-                     rows_written=rows_written, partition_by=list(partition_by or []),
-                     info=dict(info or {}), committed_at=time.time())
-        self._commit(name, m)
-        return m
-
     def _commit(self, name: str, manifest: Manifest) -> None:
         self.fs.mkdirs(self._manifest_dir(name))
         self.fs.write_text_atomic(f"{self._manifest_dir(name)}/{manifest.seq:08d}.json",

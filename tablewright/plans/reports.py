@@ -29,11 +29,10 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # ------------------------------------------------------------ relations
 def visits_person_fk_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors referenced by visits that never appear in the people feed,
-    with the number of visits rows referring to each."""
-    visits = _t(spark, data_dir, "visits")
-    orphans = foreign_key(visits.select("person_id"), _t(spark, data_dir, "people_changes"),
-                          "person_id")
-    return orphans.groupBy("person_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    with the number of visits rows referring to each.  Visits are counted per
+    person before the join, so a frequent visitor reaches it as one row."""
+    per_person = _t(spark, data_dir, "visits").groupBy("person_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    return foreign_key(per_person, _t(spark, data_dir, "people_changes"), "person_id")
 
 
 PERSON_FK_SQL = """

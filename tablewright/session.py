@@ -9,7 +9,6 @@ session) does the library pick one under the session's warehouse folder.
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
 
@@ -95,9 +94,3 @@ class FileSystem:
             return "\n".join(lines)
         finally:
             stream.close()
-
-    def read_json(self, path: str) -> dict:
-        return json.loads(self.read_text(path))
-
-    def modification_time_ms(self, path: str) -> int:
-        return int(self._fs.getFileStatus(self._p(path)).getModificationTime())
