@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators import incremental as inc
+from tablewright.operators.constraints import Constraints
 from tablewright.operators.publish import Manifest, Warehouse
 from tablewright.operators.schema import apply_change
 
@@ -46,14 +47,15 @@ class IncrementalTable:
     and record the run key.  A run whose key was already recorded is skipped,
     so a job can be restarted at any point and rerun from its first batch.
     Appends write only the batch's rows; other strategies write the next
-    state to a new folder (see :class:`Warehouse`).
+    state to a new folder (see :class:`Warehouse`).  A run whose rows break
+    ``constraints`` raises an error and is not recorded.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, *, unique_key=None,
                  strategy=None, predicates=None, on_schema_change: str = "ignore",
                  update_columns=None, exclude_columns=None, partition_by=None,
                  check_batch_keys: bool = True, update_when: str | None = None,
-                 compact_after: int = 64):
+                 compact_after: int = 64, constraints: Constraints | None = None):
         if update_columns and exclude_columns:
             raise ValueError("give either update_columns or exclude_columns, not both")
         self.wh = warehouse
@@ -69,6 +71,7 @@ class IncrementalTable:
         self.check_batch_keys = check_batch_keys
         self.update_when = update_when
         self.compact_after = compact_after
+        self.constraints = constraints
 
     def exists(self) -> bool:
         return self.wh.exists(self.name)
@@ -86,7 +89,8 @@ class IncrementalTable:
             df = df.dropDuplicates()
             if self.check_batch_keys:
                 inc.assert_unique_batch_keys(df, self.unique_key)
-        return self.wh.publish(self.name, df, run_key=run_key, new_run_log=True, partition_by=self.partition_by)
+        return self.wh.publish(self.name, df, run_key=run_key, new_run_log=True, partition_by=self.partition_by,
+                               constraints=self.constraints)
 
     def apply(self, batch: DataFrame, run_key: str) -> RunResult:
         started = time.monotonic()
@@ -111,11 +115,11 @@ class IncrementalTable:
         if self.strategy_name == "append":
             aligned = batch.select(*target.columns)
             if change is None or change.empty:
-                m = self.wh.publish(self.name, aligned, mode="append", run_key=run_key)
+                m = self.wh.publish(self.name, aligned, mode="append", run_key=run_key, constraints=self.constraints)
                 if len(m.segments) > self.compact_after:
                     self.compact()
             else:
-                m = self.wh.publish(self.name, target.unionByName(aligned), run_key=run_key)
+                m = self.wh.publish(self.name, target.unionByName(aligned), run_key=run_key, constraints=self.constraints)
             return RunResult(run_key, True, rows_written=m.rows_written or 0,
                              rows_inserted=m.rows_written, rows_updated=0,
                              elapsed_ms=int((time.monotonic() - started) * 1000),
@@ -131,7 +135,8 @@ class IncrementalTable:
             from pyspark.sql import Observation
             obs = Observation(f"merge_{self.name}_{abs(hash(run_key))}")
             nxt = nxt.observe(obs, *obs_cols).drop("__tw_action")
-            m = self.wh.publish(self.name, nxt, run_key=run_key, partition_by=self.partition_by)
+            m = self.wh.publish(self.name, nxt, run_key=run_key, partition_by=self.partition_by,
+                                constraints=self.constraints)
             stats = obs.get
             return RunResult(run_key, True, rows_written=m.rows_written or 0,
                              rows_inserted=int(stats["inserted"]), rows_updated=int(stats["updated"]),
@@ -139,7 +144,8 @@ class IncrementalTable:
                              schema_change=change)
         nxt = self.strategy(target, batch, unique_key=self.unique_key,
                             predicates=self.predicates, **kwargs)
-        m = self.wh.publish(self.name, nxt, run_key=run_key, partition_by=self.partition_by)
+        m = self.wh.publish(self.name, nxt, run_key=run_key, partition_by=self.partition_by,
+                                constraints=self.constraints)
         return RunResult(run_key, True, rows_written=m.rows_written or 0,
                          elapsed_ms=int((time.monotonic() - started) * 1000),
                          schema_change=change)

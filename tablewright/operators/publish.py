@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.operators.constraints import ConstraintError, Constraints
 from tablewright.session import FileSystem
 
 
@@ -137,15 +138,17 @@ class Warehouse:
                 run_key: str | None = None, new_run_log: bool = False,
                 partition_by: list[str] | None = None,
                 bucket_by: list[str] | None = None, num_buckets: int | None = None,
-                info: dict | None = None) -> Manifest:
+                info: dict | None = None, constraints: Constraints | None = None) -> Manifest:
         """Write ``df`` as the next state of ``name`` (``mode='replace'``) or
         as rows added to it (``mode='append'``), then commit a manifest.
 
         ``run_key`` names the run; it is recorded so that callers can skip a
         run that was already applied.  ``new_run_log`` forgets the runs before,
         for a table that starts again.  An empty string cannot be told from NULL
-        in a partition's folder name, so it stops the write.  Returns the committed manifest, whose
-        ``rows_written`` counts the rows written by this call.
+        in a partition's folder name, so it stops the write.  Rows that break
+        ``constraints`` raise :class:`ConstraintError`, and the table stays as it
+        was.  Returns the committed manifest, whose ``rows_written`` counts the
+        rows written by this call.
         """
         if mode not in ("replace", "append"):
             raise ValueError(f"unknown publish mode {mode}")
@@ -198,6 +201,13 @@ class Warehouse:
                             bucket_by=bucket_by, num_buckets=num_buckets,
                             catalog_table=catalog_table, info=dict(info or {}),
                             committed_at=time.time())
+        if constraints is not None:
+            table = self.read_manifest(manifest)
+            added = table if len(segments) == 1 else self.spark.read.schema(schema).parquet(segment)
+            violations = constraints.violations(added, table)
+            if violations:
+                self._drop_own(manifest, keep=set(segments) - {segment})
+                raise ConstraintError(name, violations)
         self._commit(name, manifest)
         if prev is not None and mode == "replace":
             self._drop_own(prev, keep=set(segments))

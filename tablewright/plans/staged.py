@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.scalar import blank_to_null, empty_as_null
 from tablewright.operators.checks import foreign_key, primary_key
+from tablewright.operators.constraints import ConstraintError, Constraints
 from tablewright.operators.contracts import convert_text, enforce, parse_contract
 from tablewright.plans.common import job_warehouse
 from tablewright.sources import read_table
@@ -64,20 +65,18 @@ WHERE id_num IS NOT NULL AND (color IS NULL OR color_ok IS NOT NULL)
 def staged_not_null_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guard the staged write with the NOT NULL constraint on id.
 
-    The constraint is checked on the staged rows first (one aggregate); the
-    write of the new version happens only when it passes, so on failure the
-    previously published table stays readable and unchanged."""
+    The table first holds the rows with an id.  The write of all rows is
+    published only if the constraint holds, so on failure the table stays
+    readable and unchanged."""
     wh = job_warehouse(spark, "staged_not_null_gate")
-    staged = _staged(spark, data_dir)
-    previous, _ = enforce(staged, STAGED_CONTRACT, key="row_no")
-    wh.publish("staged_typed", previous)
-    nulls = staged.agg(F.count_if(blank_to_null(F.col("id")).isNull()).alias("n")).first()["n"]
-    if nulls == 0:
-        wh.publish("staged_typed", staged.select(
-            *[convert_text(blank_to_null(F.col(c.name)), c.data_type).alias(c.name)
-              for c in STAGED_CONTRACT]))
-    report = [("id", int(nulls), nulls == 0)]
-    return spark.createDataFrame(report, "column_name string, null_count bigint, passed boolean")
+    rows = _staged(spark, data_dir).select(*[blank_to_null(F.col(c.name)).alias(c.name) for c in STAGED_CONTRACT])
+    wh.publish("staged", rows.where(F.col("id").isNotNull()))
+    nulls = 0
+    try:
+        wh.publish("staged", rows, constraints=Constraints(not_null=["id"]))
+    except ConstraintError as broken:
+        nulls = broken.violations["not null id"]
+    return spark.createDataFrame([("id", nulls, nulls == 0)], "column_name string, null_count bigint, passed boolean")
 
 
 NOT_NULL_GATE_SQL = """
