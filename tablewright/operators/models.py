@@ -16,7 +16,7 @@ import time
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewright.operators import incremental as inc
@@ -36,6 +36,7 @@ class RunResult:
     rows_updated: int | None = None
     elapsed_ms: int = 0
     schema_change: object = None
+    partitions: list[str | None] | None = None
 
 
 class IncrementalTable:
@@ -46,8 +47,11 @@ class IncrementalTable:
     that read extra batch columns), compute the next state with the strategy, publish it
     and record the run key.  A run whose key was already recorded is skipped,
     so a job can be restarted at any point and rerun from its first batch.
-    Appends write only the batch's rows; other strategies write the next
-    state to a new folder (see :class:`Warehouse`).  A run whose rows break
+    Appends write only the batch's rows.  Merges and delete+insert on a table
+    with ``partition_by`` rewrite only the partitions (of its first column) that
+    hold batch rows or the rows they replace, as long as the schema stays; the
+    run's manifest names them in ``info["partitions"]``.  All else writes the
+    next state to a new folder (see :class:`Warehouse`).  A run whose rows break
     ``constraints`` raises an error and is not recorded.
     """
 
@@ -92,6 +96,16 @@ class IncrementalTable:
         return self.wh.publish(self.name, df, run_key=run_key, new_run_log=True, partition_by=self.partition_by,
                                constraints=self.constraints)
 
+    def _touched_partitions(self, target: DataFrame, batch: DataFrame) -> list[str | None]:
+        """Partitions with batch rows or target rows of the same key.  The target
+        is searched, by key alone, only if a key can move between partitions."""
+        part = self.partition_by[0]
+        found = batch.select(F.col(part).cast("string"))
+        if part.lower() not in {k.lower() for k in self.unique_key}:
+            keys = batch.select(*self.unique_key).distinct()
+            found = found.union(target.join(keys, self.unique_key, "left_semi").select(F.col(part).cast("string")))
+        return [r[0] for r in found.distinct().collect()]
+
     def apply(self, batch: DataFrame, run_key: str) -> RunResult:
         started = time.monotonic()
         if self.applied(run_key):
@@ -125,6 +139,14 @@ class IncrementalTable:
                              elapsed_ms=int((time.monotonic() - started) * 1000),
                              schema_change=change)
 
+        touched = None
+        if (self.partition_by and self.unique_key and self.strategy_name in ("merge", "delete+insert", None)
+                and target.schema.simpleString() == self.wh.manifest(self.name).schema.simpleString()):
+            touched = self._touched_partitions(target, batch)
+            target = self.wh.read(self.name, partitions=touched)
+        write = {"run_key": run_key, "partition_by": self.partition_by, "constraints": self.constraints,
+                 "replace_partitions": touched, "info": {"partitions": touched}}
+
         kwargs = {"update_columns": self.update_columns, "exclude_columns": self.exclude_columns}
         if self.strategy_name == "merge" and self.unique_key:
             nxt = inc.merge(target, batch, self.unique_key, self.update_columns,
@@ -132,23 +154,20 @@ class IncrementalTable:
                             update_when=self.update_when)
             obs_cols = [F.count_if(F.col("__tw_action") == "update").alias("updated"),
                         F.count_if(F.col("__tw_action") == "insert").alias("inserted")]
-            from pyspark.sql import Observation
             obs = Observation(f"merge_{self.name}_{abs(hash(run_key))}")
             nxt = nxt.observe(obs, *obs_cols).drop("__tw_action")
-            m = self.wh.publish(self.name, nxt, run_key=run_key, partition_by=self.partition_by,
-                                constraints=self.constraints)
+            m = self.wh.publish(self.name, nxt, **write)
             stats = obs.get
             return RunResult(run_key, True, rows_written=m.rows_written or 0,
                              rows_inserted=int(stats["inserted"]), rows_updated=int(stats["updated"]),
                              elapsed_ms=int((time.monotonic() - started) * 1000),
-                             schema_change=change)
+                             schema_change=change, partitions=touched)
         nxt = self.strategy(target, batch, unique_key=self.unique_key,
                             predicates=self.predicates, **kwargs)
-        m = self.wh.publish(self.name, nxt, run_key=run_key, partition_by=self.partition_by,
-                                constraints=self.constraints)
+        m = self.wh.publish(self.name, nxt, **write)
         return RunResult(run_key, True, rows_written=m.rows_written or 0,
                          elapsed_ms=int((time.monotonic() - started) * 1000),
-                         schema_change=change)
+                         schema_change=change, partitions=touched)
 
     def compact(self) -> Manifest:
         """Rewrite an append-only table's folders as one (rows unchanged, run

@@ -10,6 +10,10 @@ computed as the table's *next state* and published like this:
    schema and the runs applied so far, by writing a temporary file and
    renaming it into place.
 
+A partitioned table can also have only some of its partitions replaced: the
+manifest then names the folder that holds each partition, and the others keep
+their files.
+
 A reader always starts from the newest manifest, so a job stopped at any
 point leaves the table exactly as the last completed run published it; the
 folder of an interrupted write is simply never referenced.  The manifest also
@@ -24,7 +28,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +41,12 @@ from tablewright.session import FileSystem
 
 @dataclass
 class Manifest:
-    """One committed state of a table."""
+    """One committed state of a table.
+
+    ``partitions`` is set once some partitions were replaced alone: it maps the
+    folder name of each value of the first partition column to the segment that
+    holds it.
+    """
 
     seq: int
     segments: list[str]
@@ -49,6 +59,7 @@ class Manifest:
     catalog_table: str | None = None
     info: dict = field(default_factory=dict)
     committed_at: float = 0.0
+    partitions: dict[str, str] | None = None
 
     def to_json(self) -> str:
         return json.dumps({
@@ -56,7 +67,7 @@ class Manifest:
             "runs": self.runs, "rows_written": self.rows_written,
             "partition_by": self.partition_by, "bucket_by": self.bucket_by,
             "num_buckets": self.num_buckets, "catalog_table": self.catalog_table,
-            "info": self.info, "committed_at": self.committed_at,
+            "info": self.info, "committed_at": self.committed_at, "partitions": self.partitions,
         })
 
     @staticmethod
@@ -67,7 +78,7 @@ class Manifest:
             runs=d.get("runs", []), rows_written=d.get("rows_written"),
             partition_by=d.get("partition_by", []), bucket_by=d.get("bucket_by", []),
             num_buckets=d.get("num_buckets"), catalog_table=d.get("catalog_table"),
-            info=d.get("info", {}), committed_at=d.get("committed_at", 0.0))
+            info=d.get("info", {}), committed_at=d.get("committed_at", 0.0), partitions=d.get("partitions"))
 
 
 class Warehouse:
@@ -107,11 +118,17 @@ class Warehouse:
         m = self.manifest(name)
         return list(m.runs) if m else []
 
-    def read(self, name: str) -> DataFrame:
-        """The published state of ``name`` as a DataFrame."""
+    def read(self, name: str, partitions: list[str | None] | None = None) -> DataFrame:
+        """The published state of ``name`` as a DataFrame, or only those
+        ``partitions`` of its first partition column (values as text), of which
+        alone the files are then listed."""
         m = self.manifest(name)
         if m is None:
             raise LookupError(f"table {name} has not been published")
+        if partitions is not None:
+            m = replace(m, partitions={n: s for n, s in self._partition_folders(m).items() if partition_value(n) in partitions})
+            if not m.partitions:
+                return self.spark.createDataFrame([], m.schema)
         return self.read_manifest(m)
 
     def read_manifest(self, m: Manifest) -> DataFrame:
@@ -123,25 +140,39 @@ class Warehouse:
         reader = self.spark.read.schema(m.schema)
         if m.partition_by:
             # Partition values are read back from the folder names, typed by
-            # the stored schema.
-            reader = reader.option("basePath", m.segments[0])
-            if len(m.segments) != 1:
-                raise ValueError("partitioned tables are kept in one folder")
-            return reader.parquet(m.segments[0]).select(*m.schema.fieldNames())
+            # the stored schema.  Segments are themselves named like a
+            # partition, so that folders of several can be read together.
+            if m.partitions is None:
+                base, folders = m.segments[0], m.segments
+            else:
+                base, folders = m.segments[0].rsplit("/", 1)[0], [f"{s}/{n}" for n, s in m.partitions.items()]
+            return reader.option("basePath", base).parquet(*folders).select(*m.schema.fieldNames())
         return reader.parquet(*m.segments)
 
     # ---------------------------------------------------------------- publish
-    def _new_segment(self, name: str, seq: int) -> str:
-        return f"{self.root}/{name}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
+    def _new_segment(self, name: str, seq: int, partitioned: bool = False) -> str:
+        return f"{self.root}/{name}/{'segment=' if partitioned else ''}v{seq:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _partition_folders(self, m: Manifest) -> dict[str, str]:
+        """The segment that holds each folder of the first partition column."""
+        if m.partitions is not None:
+            return dict(m.partitions)
+        return {n: s for s in m.segments for n in self.fs.list_names(s) if "=" in n}
 
     def publish(self, name: str, df: DataFrame, *, mode: str = "replace",
                 run_key: str | None = None, new_run_log: bool = False,
                 partition_by: list[str] | None = None,
                 bucket_by: list[str] | None = None, num_buckets: int | None = None,
-                info: dict | None = None, constraints: Constraints | None = None) -> Manifest:
+                info: dict | None = None, constraints: Constraints | None = None,
+                replace_partitions: list[str | None] | None = None) -> Manifest:
         """Write ``df`` as the next state of ``name`` (``mode='replace'``) or
         as rows added to it (``mode='append'``), then commit a manifest.
 
+        With ``replace_partitions`` (values of the first column of
+        ``partition_by``, as text), ``df`` holds the next rows of those
+        partitions alone.  One without rows is gone afterwards; all others keep
+        their files.
+
         ``run_key`` names the run; it is recorded so that callers can skip a
         run that was already applied.  ``new_run_log`` forgets the runs before,
         for a table that starts again.  An empty string cannot be told from NULL
@@ -154,8 +185,11 @@ class Warehouse:
             raise ValueError(f"unknown publish mode {mode}")
         prev = self.manifest(name)
         seq = (prev.seq + 1) if prev else 1
-        segment = self._new_segment(name, seq)
+        segment = self._new_segment(name, seq, partitioned=bool(partition_by))
         partition_by = list(partition_by or [])
+        scoped = replace_partitions is not None and prev is not None
+        if scoped and (not partition_by or prev.partition_by != partition_by):
+            raise ValueError("only a table with the same partition columns can have partitions replaced")
         bucket_by = list(bucket_by or [])
         obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -195,22 +229,36 @@ class Warehouse:
         else:
             segments = [segment]
             schema = df.schema
+        before, partitions = {}, None
+        if scoped:
+            before = self._partition_folders(prev)
+            kept = {n: s for n, s in before.items() if partition_value(n) not in replace_partitions}
+            written = {n: segment for n in self.fs.list_names(segment) if "=" in n}
+            if kept.keys() & written.keys():
+                raise ValueError(f"rows outside the partitions to replace: {sorted(kept.keys() & written.keys())[:5]}")
+            partitions = kept | written
+            segments = sorted(set(partitions.values())) or [segment]
+            if not partitions:
+                partitions = None
         runs = (list(prev.runs) if prev and not new_run_log else []) + ([run_key] if run_key else [])
         manifest = Manifest(seq=seq, segments=segments, schema=schema, runs=runs,
                             rows_written=rows, partition_by=partition_by,
                             bucket_by=bucket_by, num_buckets=num_buckets,
                             catalog_table=catalog_table, info=dict(info or {}),
-                            committed_at=time.time())
+                            committed_at=time.time(), partitions=partitions)
         if constraints is not None:
             table = self.read_manifest(manifest)
-            added = table if len(segments) == 1 else self.spark.read.schema(schema).parquet(segment)
+            added = self.read_manifest(replace(manifest, segments=[segment], partitions=None))
             violations = constraints.violations(added, table)
             if violations:
-                self._drop_own(manifest, keep=set(segments) - {segment})
+                self._drop_own(replace(manifest, segments=[segment]), keep=set())
                 raise ConstraintError(name, violations)
         self._commit(name, manifest)
         if prev is not None and mode == "replace":
             self._drop_own(prev, keep=set(segments))
+            for folder, s in before.items():
+                if s in self._own_segments and (partitions or {}).get(folder) != s:
+                    self.fs.delete(f"{s}/{folder}")
         return manifest
 
     def publish_roles(self, name: str, df: DataFrame, *, role_column: str, roles: list[str],
@@ -304,7 +352,7 @@ class Warehouse:
             raise LookupError(name)
         if m.catalog_table:
             return f"SELECT * FROM {m.catalog_table}"
-        if len(m.segments) != 1:
+        if len(m.segments) != 1 or m.partitions is not None:
             raise ValueError("a view over a multi-folder table needs a stored copy")
         return f"SELECT * FROM parquet.`{m.segments[0]}`"
 
@@ -322,7 +370,7 @@ class Warehouse:
             raise ValueError("tables need a catalog database")
         m = self.manifest(name)
         self._registered[name] = {"comment": comment, "column_comments": column_comments}
-        if len(m.segments) > 1:
+        if len(m.segments) > 1 and not m.partition_by:
             if self._is_table(name):
                 self.spark.sql(f"DROP TABLE `{self.database}`.`{name}`")
             columns = ", ".join(f"`{f.name}`" for f in m.schema.fields)
@@ -345,10 +393,26 @@ class Warehouse:
         self.spark.sql(f"DROP {'TABLE' if self._is_table(name) else 'VIEW'} IF EXISTS {table}")
         self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{parts}{com} "
                        f"LOCATION '{m.segments[0]}'")
-        if m.partition_by:
+        if m.partitions is not None:
+            for path in self._leaf_folders([f"{s}/{n}" for n, s in m.partitions.items()], len(m.partition_by) - 1):
+                values = [partition_value(n) for n in path.split("/")[-len(m.partition_by):]]
+                spec = ", ".join(f"`{c}` = {'NULL' if v is None else sql_string(v)}" for c, v in zip(m.partition_by, values))
+                self.spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION {sql_string(path)}")
+        elif m.partition_by:
             self.spark.sql(f"MSCK REPAIR TABLE {table}")
         return table
 
+    def _leaf_folders(self, folders: list[str], levels: int) -> list[str]:
+        for _ in range(levels):
+            folders = [f"{f}/{n}" for f in folders for n in self.fs.list_names(f) if "=" in n]
+        return folders
+
+
+def partition_value(folder: str) -> str | None:
+    """The value, as text, that a partition's folder name ``column=value`` stands for."""
+    value = folder.split("=", 1)[1]
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+
 
 def merge_schemas(old: StructType, new: StructType) -> StructType:
     """Columns of ``old`` followed by columns only ``new`` has."""

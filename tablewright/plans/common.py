@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,20 +49,3 @@ def stage_batches(wh: Warehouse, df: DataFrame, column: str, name: str
     staged = wh.read(name)
     values = sorted(r[0] for r in staged.select(column).distinct().collect())
     return [(f"{column}={v}", staged.where(F.col(column) == F.lit(v))) for v in values]
-
-
-@contextmanager
-def session_conf(spark: SparkSession, **settings):
-    """Set session settings (dots written as ``__``) for a block, then restore."""
-    keys = {k.replace("__", "."): v for k, v in settings.items()}
-    old = {k: spark.conf.get(k, None) for k in keys}
-    try:
-        for k, v in keys.items():
-            spark.conf.set(k, v)
-        yield
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.checks import relations_diff
 from tablewright.operators.incremental import high_water_filter
 from tablewright.operators.models import IncrementalTable, materialize_view
-from tablewright.operators.publish import Warehouse, sql_string
-from tablewright.plans.common import job_warehouse, latest_per_key, session_conf, stage_batches
+from tablewright.operators.publish import Warehouse
+from tablewright.plans.common import job_warehouse, latest_per_key, stage_batches
 from tablewright.plans.visits import LATEST_VISIT_PER_ID_SQL, VISIT_COLUMNS, current_visits
 from tablewright.sources import read_table
 
@@ -243,95 +243,40 @@ def visits_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------- partition scoped
-def _partitioned_table(spark: SparkSession, wh: Warehouse, name: str, schema, part: str) -> str:
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    table = f"`{wh.database}`.`{name}`"
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (`{part}`)")
-    return table
-
-
-def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, part: str,
-                          touched: list) -> None:
-    """Replace the partitions ``touched`` of ``table`` by ``rows``.
-
-    Written with dynamic partition overwrite, which rewrites only partitions
-    that receive rows (all rows are read before any partition is replaced);
-    touched partitions that end up empty are dropped.  The partition values
-    written are observed during the write, so no second pass is needed."""
-    from pyspark.sql import Observation
-    obs = Observation(f"partitions_{abs(hash((table, tuple(map(str, touched)))))}")
-    observed = rows.observe(obs, F.collect_set(F.col(part)).alias("present"),
-                            F.count_if(F.col(part).isNull()).alias("nulls"))
-    with session_conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
-        observed.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    present = set(obs.get["present"]) | ({None} if obs.get["nulls"] else set())
-    for value in touched:
-        if value not in present:
-            spec = "NULL" if value is None else sql_string(str(value))
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (`{part}` = {spec})")
-
-
 def visits_partitioned_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly upsert into a target partitioned by state that rewrites only
     the partitions holding batch rows or the target rows they replace (a
     correction may move a visit to another state).  Other partitions keep
-    their files; a partition left empty is dropped.
+    their files; a partition left empty is dropped."""
+    return run_batches(spark, data_dir, "visits_by_state", strategy="merge", unique_key="visit_id",
+                       partition_by=["state"]).read()
 
-    The touched states are a handful of values per run (partitions are
-    folders), so they are the only thing collected, to prune the target scan
-    to those partitions."""
-    wh = job_warehouse(spark, "visits_partitioned_merge", catalog=True)
-    batches = _feed(spark, data_dir, wh)
-    feed = wh.read("visits_feed")
-    table = _partitioned_table(spark, wh, "visits_by_state", feed.schema, "state")
-    for i, (key, batch) in enumerate(batches):
-        batch = batch.dropDuplicates()
-        target = spark.table(table)
-        replaced = target.join(batch.select("visit_id"), "visit_id", "left_semi")
-        touched = [r[0] for r in batch.select("state").union(replaced.select("state"))
-                   .distinct().collect()]
-        values = [v for v in touched if v is not None]
-        scope = F.col("state").isin(values) if values else F.lit(False)
-        if None in touched:
-            scope = scope | F.col("state").isNull()
-        part = target.where(scope)
-        from tablewright.operators.incremental import merge
-        nxt = merge(part, batch, "visit_id")
-        _overwrite_partitions(spark, table, nxt, "state", touched)
-    return spark.table(table).select(*VISIT_COLUMNS)
 
+def run_daily_rollup(wh: Warehouse, batches: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Apply batches of visits to the current records and then recompute the
+    totals of the dates that changed.
 
-def visits_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily visit totals per state over the current visit records, kept
-    partitioned by date.  Each batch rewrites only the dates that hold its
-    rows or the rows it replaces; the totals of those dates are recomputed
-    from the current records, so the result always equals a full
-    recomputation."""
-    wh = job_warehouse(spark, "visits_daily_rollup", catalog=True)
-    batches = _feed(spark, data_dir, wh)
-    current = IncrementalTable(wh, "visits_current", strategy="merge", unique_key="visit_id")
-    rollup_schema = ("last_visit_date date, state string, n_visits bigint, "
-                     "total_amount decimal(28,2), total_count bigint")
-    table = f"`{wh.database}`.`visits_daily`"
-    spark.sql(f"CREATE TABLE {table} ({rollup_schema}) USING parquet "
-              f"PARTITIONED BY (last_visit_date)")
-    for i, (key, batch) in enumerate(batches):
-        batch = batch.dropDuplicates()
-        if current.exists():
-            replaced = current.read().join(batch.select("visit_id"), "visit_id", "left_semi")
-            dates_df = batch.select("last_visit_date").union(replaced.select("last_visit_date"))
-        else:
-            dates_df = batch.select("last_visit_date")
-        touched = [r[0] for r in dates_df.distinct().collect()]
+    Both tables are partitioned by date.  The records' manifest names the dates
+    of its last run, so a job stopped between the two writes goes on from there.
+    """
+    current = IncrementalTable(wh, "visits_current", strategy="merge", unique_key="visit_id",
+                               partition_by=["last_visit_date"])
+    for key, batch in batches:
+        if key in wh.applied_runs("visits_daily"):
+            continue
         current.apply(batch, key)
-        values = [v for v in touched if v is not None]
-        scope = F.col("last_visit_date").isin(values) if values else F.lit(False)
-        if None in touched:
-            scope = scope | F.col("last_visit_date").isNull()
-        totals = daily_totals(current.read().where(scope))
-        _overwrite_partitions(spark, table, totals, "last_visit_date", touched)
-    return spark.table(table).select("last_visit_date", "state", "n_visits",
-                                     "total_amount", "total_count")
+        touched = wh.manifest("visits_current").info.get("partitions")
+        wh.publish("visits_daily", daily_totals(wh.read("visits_current", partitions=touched)), run_key=key, partition_by=["last_visit_date"],
+                   replace_partitions=touched)
+    return wh.read("visits_daily")
+
+
+def visits_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily visit totals per state over the current visit records.  Each batch
+    rewrites only the dates that hold its rows or the rows it replaces, so the
+    result always equals a full recomputation."""
+    wh = job_warehouse(spark, "visits_daily_rollup")
+    return run_daily_rollup(wh, _feed(spark, data_dir, wh))
 
 
 def daily_totals(visits: DataFrame) -> DataFrame:

@@ -4,42 +4,84 @@ never rewrite closed history."""
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import os
+from decimal import Decimal
 
-from pyspark.sql import functions as F
+import pytest
 
-from tablewright.operators.incremental import merge
+from tablewright.operators.models import IncrementalTable
+from tablewright.operators.publish import Warehouse
 from tablewright.operators.snapshots import Snapshot, SnapshotStrategy
 from tablewright.plans.common import job_warehouse
-from tablewright.plans.visits_runs import _overwrite_partitions, _partitioned_table
+from tablewright.plans.visits_runs import run_daily_rollup
 
 SCHEMA = "k bigint, state string, v int"
 
 
-def files_of(table_dir: str, part: str) -> list[str]:
-    return sorted(glob.glob(os.path.join(table_dir, part, "*.parquet")))
+def files_of(warehouse, name: str) -> dict[str, list[str]]:
+    """The published files of each partition."""
+    files = {}
+    for path in warehouse.read(name).inputFiles():
+        files.setdefault(path.split("/")[-2], []).append(path)
+    return {part: sorted(paths) for part, paths in files.items()}
 
 
-def test_only_touched_partitions_are_rewritten(spark):
+def rows_of(df) -> list[tuple]:
+    return sorted(map(tuple, df.select("k", "state", "v").collect()), key=str)
+
+
+@pytest.mark.parametrize("strategy", ["merge", "delete+insert"])
+def test_only_touched_partitions_are_rewritten(spark, strategy):
     wh = job_warehouse(spark, "test_partition_scope", catalog=True)
-    rows = spark.createDataFrame([(1, "CA", 1), (2, "NY", 2), (3, "TX", 3)], SCHEMA)
-    table = _partitioned_table(spark, wh, "t", rows.schema, "state")
-    _overwrite_partitions(spark, table, rows, "state", ["CA", "NY", "TX"])
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'") \
-        .first()["data_type"].replace("file:", "")
-    tx_before = files_of(location, "state=TX")
-    assert tx_before
-    # Key 2 moves from NY to CA: NY is left empty and must disappear, TX is untouched.
+    table = IncrementalTable(wh, "t", strategy=strategy, unique_key="k", partition_by=["state"])
+    table.apply(spark.createDataFrame([(1, "CA", 1), (2, "NY", 2), (3, "T/X", 3), (4, None, 4)], SCHEMA), "1")
+    before = files_of(wh, "t")
+    name = wh.register_table("t")
+    # Key 2 moves from NY to CA: NY is left empty and must disappear, T/X is untouched.
+    run = table.apply(spark.createDataFrame([(2, "CA", 20)], SCHEMA), "2")
+    expected = [(1, "CA", 1), (2, "CA", 20), (3, "T/X", 3), (4, None, 4)]
+    assert sorted(run.partitions) == ["CA", "NY"]
+    after = files_of(wh, "t")
+    assert after.keys() == before.keys() - {"state=NY"} and after["state=CA"] != before["state=CA"]
+    assert all(after[p] == before[p] for p in after.keys() - {"state=CA"})
+    assert rows_of(table.read()) == rows_of(spark.table(name)) == expected
+    # The NULL partition is left empty.
+    table.apply(spark.createDataFrame([(4, "CA", 40)], SCHEMA), "3")
+    assert rows_of(Warehouse(spark, wh.root).read("t")) == expected[:3] + [(4, "CA", 40)]
+    assert rows_of(spark.table(name)) == expected[:3] + [(4, "CA", 40)]
+
+
+def test_stopped_run_leaves_partitioned_table_readable(spark, monkeypatch):
+    wh = job_warehouse(spark, "stopped_scope")
+    table = IncrementalTable(wh, "t", strategy="merge", unique_key="k", partition_by=["state"])
+    table.apply(spark.createDataFrame([(1, "CA", 1), (2, "NY", 2)], SCHEMA), "1")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the manifest")
+
     batch = spark.createDataFrame([(2, "CA", 20)], SCHEMA)
-    touched = ["CA", "NY"]
-    nxt = merge(spark.table(table).where(F.col("state").isin(touched)), batch, "k")
-    _overwrite_partitions(spark, table, nxt, "state", touched)
-    assert files_of(location, "state=TX") == tx_before
-    got = sorted((r["k"], r["state"], r["v"]) for r in spark.table(table).collect())
-    assert got == [(1, "CA", 1), (2, "CA", 20), (3, "TX", 3)]
-    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    assert "state=NY" not in parts
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            table.apply(batch, "2")
+    resumed = Warehouse(spark, wh.root)
+    assert rows_of(resumed.read("t")) == [(1, "CA", 1), (2, "NY", 2)]
+    again = IncrementalTable(resumed, "t", strategy="merge", unique_key="k", partition_by=["state"])
+    assert again.apply(batch, "2").applied and rows_of(again.read()) == [(1, "CA", 1), (2, "CA", 20)]
+
+
+def test_daily_totals_follow_each_batch(spark):
+    schema = "visit_id bigint, last_visit_date date, state string, amount decimal(18,2), visit_count int"
+    day = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    batches = [("1", spark.createDataFrame([(1, day[0], "CA", Decimal(5), 1), (2, day[1], "CA", Decimal(7), 2), (3, None, None, None, None)], schema)),
+               ("2", spark.createDataFrame([(2, day[2], "CA", Decimal(9), 2), (3, day[0], "CA", Decimal(1), None)], schema))]
+    wh = job_warehouse(spark, "daily")
+    run_daily_rollup(wh, batches[:1])
+    # A job stopped between the two writes of a run.
+    IncrementalTable(wh, "visits_current", strategy="merge", unique_key="visit_id",
+                     partition_by=["last_visit_date"]).apply(batches[1][1], "2")
+    got = {(r[0], r[1]): (r[2], r[3] and int(r[3]), r[4]) for r in run_daily_rollup(wh, batches).collect()}
+    assert got == {(day[0], "CA"): (2, 6, 1), (day[2], "CA"): (1, 9, 2)}
 
 
 def test_snapshot_runs_keep_closed_history_folders(spark):
@@ -59,12 +101,3 @@ def test_snapshot_runs_keep_closed_history_folders(spark):
         assert sorted(os.listdir(seg.replace("file:", ""))) == listing[seg]
     assert snap.history().where("k = 1").count() == 4
     assert snap.history().where("valid_to IS NULL").count() == 2
-
-
-def test_emptied_null_partition_is_dropped(spark):
-    wh = job_warehouse(spark, "null_partition", catalog=True)
-    schema = spark.createDataFrame([], "id int, state string").schema
-    table = _partitioned_table(spark, wh, "t", schema, "state")
-    for rows in ([(1, None), (2, "TX")], [(1, "TX"), (2, "TX")]):
-        _overwrite_partitions(spark, table, spark.createDataFrame(rows, schema), "state", [None, "TX"])
-        assert sorted(map(tuple, spark.table(table).collect())) == rows
