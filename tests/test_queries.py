@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_matches_sql
-from tablewright.plans import people, people_history, reports, seeds, staged, visits, visits_runs
+from tablewright.plans import (channel_growth, people, people_history, people_movement, reports, seeds, source_staleness,
+                               staged, visits, visits_runs)
 
 FAST = [
     (visits.visits_current_table, visits.LATEST_VISIT_PER_ID_SQL),
@@ -51,6 +52,10 @@ FAST = [
     (reports.visits_bucketed_person_totals, reports.BUCKETED_PERSON_TOTALS_SQL),
     (visits.visits_empty_build, visits.EMPTY_BUILD_SQL),
     (seeds.seed_type_inference, seeds.SEED_TYPES_SQL),
+    (people_movement.people_history_backfill, people_movement.CHANGE_HISTORY_SQL),
+    (people_movement.people_monthly_movement, people_movement.MONTHLY_MOVEMENT_SQL),
+    (source_staleness.source_stale_periods, source_staleness.STALE_PERIODS_SQL),
+    (channel_growth.sql_project_build, channel_growth.CHANNEL_GROWTH_SQL),
 ]
 
 
