@@ -361,16 +361,19 @@ class Warehouse:
         return self.spark.catalog.tableExists(full) and self.spark.catalog.getTable(full).tableType != "VIEW"
 
     def register_table(self, name: str, *, comment: str | None = None,
-                       column_comments: dict[str, str] | None = None) -> str:
+                       column_comments: dict[str, str] | None = None, as_view: bool = False) -> str:
         """Register the published state of ``name`` as ``database.name`` with
         table and column comments.  The name follows every later state that this
         warehouse publishes.  A table kept in several folders is registered as
-        a view over them."""
+        a view over them; with ``as_view`` every table is.  A view is replaced in
+        one step, so that its name can be read at any time."""
         if not self.database:
             raise ValueError("tables need a catalog database")
         m = self.manifest(name)
-        self._registered[name] = {"comment": comment, "column_comments": column_comments}
-        if len(m.segments) > 1 and not m.partition_by:
+        self._registered[name] = {"comment": comment, "column_comments": column_comments, "as_view": as_view}
+        if as_view and m.partition_by:
+            raise ValueError("a partitioned table is registered as a table")
+        if (as_view or len(m.segments) > 1) and not m.partition_by:
             if self._is_table(name):
                 self.spark.sql(f"DROP TABLE `{self.database}`.`{name}`")
             columns = ", ".join(f"`{f.name}`" for f in m.schema.fields)

@@ -213,6 +213,32 @@ def visits_merge_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_visits_merge(spark, data_dir, root).read()
 
 
+def state_totals_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers of a view of state totals see after each weekly merge.
+
+    The merged table keeps one name through all runs, and the view on it is
+    defined once; each run's reading is added to a table of its own."""
+    wh = job_warehouse(spark, "state_totals_by_run", catalog=True)
+    table = IncrementalTable(wh, "visits_merged", strategy="merge", unique_key="visit_id")
+    view = None
+    for key, batch in _feed(spark, data_dir, wh):
+        table.apply(batch, key)
+        if view is None:
+            current = wh.register_table("visits_merged", as_view=True)
+            view = wh.publish_view("state_totals", f"SELECT state, count(*) AS n_visits, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount "
+                                                   f"FROM {current} GROUP BY state")
+        seen = spark.table(view).select(F.lit(int(key.split("=")[1])).alias("batch_no"), "*")
+        wh.publish("totals_seen", seen.coalesce(1), mode="append", run_key=key)
+    return wh.read("totals_seen")
+
+
+STATE_TOTALS_BY_RUN_SQL = """
+WITH s AS (SELECT r.run, v.*, row_number() OVER (PARTITION BY r.run, v.visit_id ORDER BY v.batch_no DESC) AS rn
+           FROM (SELECT DISTINCT batch_no AS run FROM visits) r JOIN visits v ON v.batch_no <= r.run)
+SELECT run AS batch_no, state, count(*) AS n_visits, sum(amount) AS total_amount FROM s WHERE rn = 1 GROUP BY run, state
+"""
+
+
 def visits_late_lookback(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Run r sees all rows delivered up to batch r and merges, by visit_id,
     those updated after the target's greatest updated_at minus ``days``; among
