@@ -90,6 +90,24 @@ def test_main_text_of_a_page(spark):
         assert found == {1: "Head & line\nFirst bold words\nSecond <one>\nThird", 2: "", 3: "", 4: "", None: "cut &am", 6: "plain text"}
 
 
+def test_main_text_does_not_change_with_the_number_of_pages(spark):
+    # Made-up pages: asides, comments and adverts inside the article, and wrappers that hold more menu than article.
+    links = "".join(f"<li><a href=x>Entry {i} of the list</a></li>" for i in range(30))
+    wrapped = f"""<body class="home has-sidebar"><div id=wrapper><ul class=links>{links}</ul><div class=columns><main>
+<article><header><h1>Head line</h1></header><p>The first words of the story.</p></article></main></div></div></body>"""
+    discussed = """<article><p>What the page is about.</p><aside>Related things</aside><div class=ad>Buy this now</div><p>And its end.</p>
+<section id=comments><article><p>A reader says much more than the page does, on and on.</p></article></section></article>"""
+    unmarked = f"<div id=wrapper><ul class=links>{links}</ul><div class=story><p>Words that no author marked.</p></div></div>"
+    expected = {PAGE: "Head & line\nFirst bold words\nSecond <one>\nThird", wrapped: "Head line\nThe first words of the story.",
+                discussed: "What the page is about.\nAnd its end.", unmarked: "Words that no author marked."}
+    pages = spark.createDataFrame([(i, "u", page) for i, page in enumerate(expected)], "page_id bigint, url string, html string")
+    many = pages.crossJoin(spark.range(300).select("id")).drop("id")
+    weights = page_text.fit_block_weights(many)
+    assert weights.shares
+    found = {r["page_id"]: r["text"] for r in page_text.main_texts(many, weights).distinct().collect()}
+    assert found == dict(enumerate(expected.values()))
+
+
 def test_main_text_equals_marked_text(spark, mid_dir):
     found = page_text.page_main_texts(spark, mid_dir)
     pages = spark.read.parquet(f"{mid_dir}/pages.parquet").select("page_id", F.regexp_extract("html", r"(?s)<footer>(.*)", 1).alias("foot"))
