@@ -8,7 +8,7 @@ executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.benchmark_leaks import benchmark_leaks
@@ -21,6 +21,13 @@ from tablewright.llm.toxicity import fit_lexicon, score_toxicity
 
 LEAST_LANGUAGE_SHARE = 0.4
 MOST_TOXICITY = 0.5
+ROW_KEY = "row_key_of_stage"
+
+
+def row_key() -> Column:
+    """A row's id and text as one value, so that different texts under one id,
+    or under none, stay apart.  It sorts by id, rows without one last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,21 +44,24 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each class of similar documents, keep the one with the smallest id.
-    Repeated rows of one id count once; rows without an id stay."""
-    classes = similar_documents(docs).select("doc_id", "class_id")
-    kept = docs.join(classes.filter("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
+    """Of each class of similar documents, keep the one with the smallest id;
+    one without an id only if none has one.  Rows with the same id and text
+    count once."""
+    keyed = docs.withColumn(ROW_KEY, row_key())
+    classes = similar_documents(keyed, id_column=ROW_KEY)
+    kept = keyed.join(classes.filter(F.col(ROW_KEY) != F.col("class_id")).select(ROW_KEY), ROW_KEY, "left_anti")
+    repeated = keyed.groupBy(ROW_KEY).count().filter("count > 1").select(ROW_KEY)
     if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+        return kept.select(*docs.columns)
+    return kept.join(repeated, ROW_KEY, "left_anti").select(*docs.columns).union(
+        kept.join(repeated, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).select(*docs.columns))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table."""
-    leaks = benchmark_leaks(docs, corpus_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn(ROW_KEY, row_key())
+    leaks = benchmark_leaks(keyed, corpus_table(spark, folder, "benchmark"), id_column=ROW_KEY)
+    return keyed.join(leaks.select(ROW_KEY).distinct(), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
