@@ -31,7 +31,8 @@ UNKNOWN = "und"
 TABLE = 1 << 15
 SEGMENT = 32
 TEXTS_PER_LANGUAGE = 400
-LONGEST_FITTED_TEXT = 20_000
+MOST_FITTED_WORDS = 4_000
+HASH_PARTS = 10**15
 SEQUENCES, SEQUENCE_WORDS, EPOCHS = 4000, 64, 6
 
 
@@ -207,18 +208,23 @@ def fit_language_field(texts: dict[str, list[str]], seed: int = 5) -> LanguageFi
 
 
 def learn_languages(documents: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageField:
-    """Fit on about ``texts_per_language`` documents of each known language,
-    chosen by a hash of the text among those of at most ``LONGEST_FITTED_TEXT``
-    characters.  Rows with a null language or without letters are not used."""
+    """Fit on about ``texts_per_language`` different texts of each known
+    language, chosen by a hash of the text; a long one gives a run of
+    ``MOST_FITTED_WORDS`` words.  Rows with a null language or without letters
+    are not used."""
     known = (unique_columns(documents, "text", "lang").filter("lang is not null and text is not null")
-             .filter((F.char_length("text") <= LONGEST_FITTED_TEXT) & F.col("text").rlike(r"\p{L}")))
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+             .filter(F.col("text").rlike(r"\p{L}")))
+    place = F.xxhash64(F.lit("languages"), "text")
+    sizes = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(F.approx_count_distinct(place).alias("texts")).collect()}
     limit = F.lit(0)
     for name, size in sizes.items():
-        limit = F.when(F.col("lang") == name, int(min(1.0, texts_per_language / size) * 1_000_000)).otherwise(limit)
-    sample = known.filter(F.pmod(F.xxhash64(F.lit("languages"), "text"), F.lit(1_000_000)) < limit)
+        limit = F.when(F.col("lang") == name, int(min(1.0, texts_per_language / max(1, size)) * HASH_PARTS)).otherwise(limit)
+    sample = known.filter(F.pmod(place, F.lit(HASH_PARTS)) < limit).distinct()
+    words = F.split(F.trim(letters_only(F.col("text"))), " +")
+    start = F.pmod(place, F.greatest(F.size(words) - MOST_FITTED_WORDS, F.lit(0)) + 1).cast("int") + 1
+    run = F.array_join(F.slice(words, start, F.lit(MOST_FITTED_WORDS)), " ")
     texts: dict[str, list[str]] = {}
-    for row in sample.select("lang", letters_only(F.col("text")).alias("text")).orderBy("lang", "text").toLocalIterator():
+    for row in sample.select("lang", run.alias("text")).orderBy("lang", "text").toLocalIterator():
         texts.setdefault(row["lang"], []).append(row["text"])
     return fit_language_field(texts)
 
