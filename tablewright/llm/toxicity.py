@@ -32,7 +32,6 @@ STEM_LETTERS = (4, 5, 6)
 MOST_LABELLED = 6000
 MOST_TERMS = 4000
 LEAST_TOXIC_TEXTS = 4
-LEAST_TOXIC_SHARE = 0.005
 LEAST_RATIO = 12.0
 EVIDENCE = 3
 # Harmless phrases that hold a word which is an insult elsewhere.
@@ -167,15 +166,18 @@ def _most_telling(candidates: Lexicon, toxic: DataFrame) -> Lexicon:
         holds[i, own] = 1
     weight, length = np.array(list(candidates.weights.values())), np.array([len(t) for t in terms])
     lacking, open_terms, picked = np.full(len(texts), EVIDENCE, np.float32), np.ones(len(terms), bool), {}
+    texts_lacking = holds.sum(axis=0)
     while True:
-        gain = ((lacking > 0).astype(np.float32) @ holds) * open_terms
+        gain = texts_lacking * open_terms
         value = gain * weight
         best = int(np.argmax(np.where(value >= 0.98 * value.max(), length, 0)))
-        if gain[best] < max(LEAST_TOXIC_TEXTS, LEAST_TOXIC_SHARE * len(texts)):
+        if gain[best] < LEAST_TOXIC_TEXTS:
             return Lexicon(picked)
         chosen = terms[best].rstrip()
         picked[terms[best]] = float(weight[best])
+        lacked = lacking > 0
         lacking -= holds[:, best]
+        texts_lacking -= holds[lacked & (lacking <= 0)].sum(axis=0)
         open_terms &= ~np.array([t.startswith(chosen) or chosen.startswith(t.rstrip()) for t in terms])
 
 

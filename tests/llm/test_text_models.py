@@ -53,6 +53,17 @@ def test_folding_and_exceptions():
     assert lexicon.density(" a clown fish swims ")[1] == 0
 
 
+def test_insults_that_are_rare_one_by_one_are_learned(spark):
+    # Made-up insults for the test: one in most of the toxic texts, and many in eight texts each.
+    rare = [f"{a}{b}gnarf" for a in "bdfgk" for b in "aeiou"]
+    toxic = [f"you are a {rare[i // 8] if i < 200 else 'zwonk'} today" for i in range(2000)]
+    texts = [(i, text, 1) for i, text in enumerate(toxic)] + [(i, "you are a friend today", 0) for i in range(2000, 6000)]
+    rows = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
+    lexicon = toxicity.fit_lexicon(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    assert all(lexicon.density(f" you are a {word} today ")[1] == 1 for word in [*rare, "zwonk"])
+    assert lexicon.density(" you are a friend today ")[1] == 0
+
+
 def test_look_alike_letters_are_folded(spark):
     # Made-up disguises of one word: digits, a Cyrillic letter, a zero-width space.
     words = ["1d10t", "IDIОT", "idi​ot"]
