@@ -86,19 +86,18 @@ def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: a row for each time a document is taken, with the
     columns of ``documents`` and ``size, source_size, target, taken``.
 
-    A last, partial repetition holds as many first words as the mix takes,
-    joined by single spaces.  Documents without words and those not drawn are
-    left out; null sources are a source of their own.  Columns of ``documents``
-    that have one of the added names are replaced.
+    Texts stay whole: the document that reaches a draw's quota is taken once
+    more if at least half of it fits, so a draw misses its quota by half a
+    document at most.  Documents without words and those not drawn are left out;
+    null sources are a source of their own.  Columns of ``documents`` that have
+    one of the added names are replaced.
     """
     kept = documents.drop(*ADDED)
     sized = kept.withColumn("size", word_count(F.col("text")))
     mixed = mix_sources(sized, target_sizes(repeating_weights(sized.select("source", "size"))), ["doc_id", "text"], seed)
-    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    rest = F.col("taken") - (F.col("turn") - 1) * F.col("size")
-    words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), rest.cast("int")), " ")
-    return (mixed.filter("taken > 0").withColumn("turn", F.explode(F.sequence(F.lit(1), times)))
-            .withColumn("text", F.when(rest >= F.col("size"), F.col("text")).otherwise(words)).select(*kept.columns, *ADDED))
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    return (mixed.filter("taken > 0").withColumn("taken", times * F.col("size"))
+            .withColumn("turn_in_mix", F.explode(F.array_repeat(F.lit(1), times))).select(*kept.columns, *ADDED))
 
 
 def document_source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,9 +102,11 @@ def test_mix_meets_its_targets(spark, mid_dir, monkeypatch):
 def test_mix_of_odd_rows(spark, odd_documents):
     mixed = source_mix.mixed_documents(odd_documents)
     assert mixed.filter("text is null or size = 0").count() == 0
-    words = mixed.select(F.sum(source_mix.word_count(F.col("text")))).first()[0]
-    total = odd_documents.select(F.sum(source_mix.word_count(F.col("text")))).first()[0]
-    assert abs(words - total) <= 5
+    assert mixed.select("doc_id", "text").distinct().exceptAll(odd_documents.select("doc_id", "text").distinct()).count() == 0
+    per_source = mixed.groupBy("source").agg(F.sum(source_mix.word_count(F.col("text"))).alias("words"), F.first("target").alias("target"),
+                                             F.max("size").alias("longest"))
+    assert per_source.count() == 4
+    assert per_source.filter("abs(words - target) > longest / 2 + 1").count() == 0
     assert source_mix.mixed_documents(odd_documents.limit(0)).count() == 0
 
 
