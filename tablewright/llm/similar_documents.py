@@ -50,10 +50,23 @@ def meeting_probability(similarity: float, splits: int) -> float:
     return p
 
 
+def expected_recall(runs: int, similarity: float = SIMILARITY, splits: int = SPLITS) -> float:
+    """The chance that ``runs`` runs find a pair whose nodes all had to split
+    ``splits`` times.  All runs draw on the same samples, so it is averaged over
+    how many of these the pair shares."""
+    return sum(math.comb(SAMPLED, k) * similarity ** k * (1 - similarity) ** (SAMPLED - k)
+               * (1 - (1 - meeting_probability(k / SAMPLED, splits)) ** runs) for k in range(SAMPLED + 1))
+
+
 def runs_for(recall: float, similarity: float = SIMILARITY, splits: int = SPLITS) -> int:
-    """Runs that find a pair at the threshold with probability ``recall``, even
-    if all its nodes had to split ``splits`` times."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - meeting_probability(similarity, splits)))
+    """The least number of runs that find a pair at the threshold with
+    probability ``recall``."""
+    if recall >= 1 - (1 - similarity) ** SAMPLED:
+        raise ValueError(f"{SAMPLED} samples cannot reach a recall of {recall} at similarity {similarity}")
+    runs = 1
+    while expected_recall(runs, similarity, splits) < recall:
+        runs += 1
+    return runs
 
 
 def _sample(batch: pa.RecordBatch) -> pa.RecordBatch:

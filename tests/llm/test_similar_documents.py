@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from tablewright.llm import similar_documents as join
 from tests.llm.conftest import prose
 
@@ -68,3 +70,10 @@ def test_odd_rows(spark, odd_documents):
     assert links[(5, 5)] == 1 and links[(8, 8)] == links[(9, 8)] == 1
     assert links[(None, None)] == 0
     assert join.similar_documents(odd_documents.limit(0)).count() == 0
+
+
+def test_runs_reach_the_recall_with_shared_samples():
+    # Pairs at the threshold share each of the samples by chance, once for all runs.
+    shared = np.random.default_rng(3).binomial(join.SAMPLED, join.SIMILARITY, 200_000) / join.SAMPLED
+    missed = (1 - join.meeting_probability(shared, join.SPLITS)) ** join.runs_for(join.RECALL)
+    assert 1 - missed.mean() > join.RECALL - 0.001
