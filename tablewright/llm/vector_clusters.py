@@ -151,7 +151,7 @@ def first_centroids(vectors: DataFrame, clusters: int, seed: int) -> np.ndarray:
     """The vectors whose ids have the least seeded hashes."""
     mark = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
     rows = vectors.orderBy(mark, "vector").limit(clusters).select("vector").collect()
-    return np.array([[int(np.floor(SCALE * float(x))) for x in r[0]] for r in rows], np.int64).reshape(len(rows), -1)
+    return np.array([[int(np.floor(SCALE * float(x))) for x in r[0]] for r in rows], np.int64)
 
 
 def cluster_vectors(vectors: DataFrame, *, id_column: str = "vec_id", vector_column: str = "embedding", dimensions: int = DIMENSIONS,
