@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +35,9 @@ END_OF_DOCUMENT = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 64 << 10
 PAGE_ROWS = 1_000
-_REMEMBERED_PIECES = 500_000
+_REMEMBERED_PIECES = 600_000
+_LETTER = np.array([bytes([b]).isalpha() for b in range(256)])
+_SIGN = np.array([32 < b < 127 and not bytes([b]).isalnum() for b in range(256)])
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -44,9 +47,10 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def splits_before_spaces(tokenizer: str) -> bool:
+def splits_after_words(tokenizer: str) -> bool:
     """Whether no token of this tokenizer reaches from a word into the white
-    space behind it, so that the pieces in between can be encoded alone."""
+    space or punctuation behind it, so that pieces of a text can be encoded
+    alone."""
     rules = json.loads(tokenizer)
     before = rules.get("pre_tokenizer") or {}
     return (rules.get("normalizer") is None and before.get("type") == "ByteLevel"
@@ -55,7 +59,8 @@ def splits_before_spaces(tokenizer: str) -> bool:
 
 def pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Bounds of the pieces of texts given as UTF-8: each ends before white space
-    that follows a character which is none, or at the end of its text.
+    that follows a character which is none, before a sign that follows a letter
+    from A to Z, or at the end of its text.
 
     A character of one byte is none if above 0x20.  Among longer ones all white
     space starts with the bytes C2 and E1 to E3, whose other characters are left
@@ -68,7 +73,7 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     solid[1:] |= (data[1:] >= 128) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
     solid[2:] |= (data[2:] >= 128) & (data[:-2] >= 0xE4)
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:-1] = solid[:-1] & space[1:]
+    ends[1:-1] = (solid[:-1] & space[1:]) | (_LETTER[data[:-1]] & _SIGN[data[1:]])
     ends[offsets] = True
     ends[0] = True
     return np.flatnonzero(ends)
@@ -80,14 +85,15 @@ class Encoder:
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
-        self._by_piece = splits_before_spaces(tokenizer)
-        self._known: dict[str, np.ndarray] = {}
+        self._by_piece = splits_after_words(tokenizer)
+        self._known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's token ids as 32-bit integers."""
         new = [t for t in texts if t not in self._known]
         if len(self._known) + len(new) > _REMEMBERED_PIECES:
             self._known, new = {}, texts
-        self._known.update(zip(new, (np.array(e.ids, np.int32) for e in self._tokenizer.encode_batch(new, add_special_tokens=False))))
+        self._known.update(zip(new, (array("i", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
         return [self._known[t] for t in texts]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,11 +108,11 @@ class Encoder:
         split = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
         different = self._encode(split.dictionary.to_pylist())
         which = split.indices.to_numpy()
-        lengths = np.array([len(ids) for ids in different], np.int64)
+        lengths = np.array([len(ids) for ids in different], np.int64) // 4
         first = np.cumsum(lengths) - lengths
         ends = np.concatenate([[0], np.cumsum(lengths[which])])
         at = np.arange(ends[-1]) + np.repeat(first[which] - ends[:-1], lengths[which])
-        return np.concatenate(different)[at], ends[np.searchsorted(bounds, offsets)]
+        return np.frombuffer(b"".join(different), np.int32)[at], ends[np.searchsorted(bounds, offsets)]
 
 
 @lru_cache(maxsize=2)

@@ -72,7 +72,7 @@ def test_encodings_row_groups_and_selective_reads(spark, tmp_path, encoding, exp
 def test_other_tokenizers_see_whole_texts(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rules = token_files.read_tokenizer(path)
-    assert not token_files.splits_before_spaces(rules)
+    assert not token_files.splits_after_words(rules)
     texts = ["", "One  two\nthree", prose(3, 50)]
     token_files.write_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), f"{tmp_path}/t", rules)
     assert [list(r["tokens"]) for r in token_files.read_tokens(spark, f"{tmp_path}/t").orderBy("doc_id").collect()] == [plain_ids(t, path) for t in texts]
