@@ -149,6 +149,15 @@ class Warehouse:
             return reader.option("basePath", base).parquet(*folders).select(*m.schema.fieldNames())
         return reader.parquet(*m.segments)
 
+    def read_stream(self, name: str, files_per_trigger: int = 1_000) -> DataFrame:
+        """Rows appended to ``name`` as a stream.  A stopped append that is sent
+        again may deliver its rows twice."""
+        m = self.manifest(name)
+        if m is None:
+            raise LookupError(f"table {name} has not been published")
+        return (self.spark.readStream.schema(m.schema).option("maxFilesPerTrigger", files_per_trigger)
+                .parquet(f"{self.root}/{name}/v*"))
+
     # ---------------------------------------------------------------- publish
     def _new_segment(self, name: str, seq: int, partitioned: bool = False) -> str:
         return f"{self.root}/{name}/{'segment=' if partitioned else ''}v{seq:06d}-{uuid.uuid4().hex[:8]}"

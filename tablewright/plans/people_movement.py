@@ -17,20 +17,21 @@ from tablewright.sources import read_table
 VALUES = [c for c in PEOPLE_COLUMNS if c not in ("person_id", "updated_at")]
 
 
-def history_of_changes(changes: DataFrame) -> DataFrame:
-    """Versions of each person, in the order in which changes took effect.
+def history_of_changes(changes: DataFrame, keys: tuple[str, ...] = ("person_id",)) -> DataFrame:
+    """Versions of each person (or of the ``keys``), in the order in which changes
+    took effect.
 
     Of changes with effect at one moment the last to arrive counts.  One
     aggregate and one window per person build the history, with no run per week."""
     moment = F.coalesce("updated_at", "loaded_at").alias("valid_from")
     last = F.max_by(F.struct("op", F.struct(*VALUES).alias("v")), F.struct("loaded_at", "change_id"))
-    rows = changes.groupBy("person_id", moment).agg(last.alias("row")).where("valid_from is not null")
-    person = Window.partitionBy("person_id").orderBy("valid_from")
+    rows = changes.groupBy(*keys, moment).agg(last.alias("row")).where("valid_from is not null")
+    person = Window.partitionBy(*keys).orderBy("valid_from")
     upsert = F.col("row.op") != "delete"
     # A repeated upsert neither opens nor ends a version.
     marks = (rows.withColumn("same", F.lag("row").over(person).eqNullSafe(F.col("row")) & upsert).where("not same")
              .withColumn("valid_to", F.lead("valid_from").over(person)))
-    return marks.where(upsert).select("person_id", "row.v.*", "valid_from", "valid_to")
+    return marks.where(upsert).select(*keys, "row.v.*", "valid_from", "valid_to")
 
 
 def people_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

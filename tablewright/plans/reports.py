@@ -42,22 +42,25 @@ GROUP BY person_id
 """
 
 
-def people_visit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits and spend per current person, people without visits kept.
+def visit_totals(people: DataFrame, visits: DataFrame) -> DataFrame:
+    """Visits and spend of each of ``people``, those without visits kept.
 
     Visits are aggregated per person before the join, so a person with a
     huge number of visits reaches the join as one row."""
-    people = current_people(_t(spark, data_dir, "people_changes")).select("person_id")
-    per_person = (current_visits(_t(spark, data_dir, "visits"))
-                  .where(F.col("person_id").isNotNull())
+    per_person = (visits.where(F.col("person_id").isNotNull())
                   .groupBy("person_id").agg(F.count(F.lit(1)).alias("n"),
                                             F.sum("amount").alias("total"),
                                             F.max("last_visit_date").alias("last_visit")))
-    return people.join(per_person, "person_id", "left").select(
+    return people.select("person_id").join(per_person, "person_id", "left").select(
         "person_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_visits"),
         F.col("total").cast("decimal(28,2)").alias("total_amount"), "last_visit")
 
 
+def people_visit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and spend per current person, people without visits kept."""
+    return visit_totals(current_people(_t(spark, data_dir, "people_changes")), current_visits(_t(spark, data_dir, "visits")))
+
+
 PEOPLE_VISIT_TOTALS_SQL = """
 SELECT p.person_id, count(v.visit_id) AS n_visits,
        CAST(sum(v.amount) AS DECIMAL(28,2)) AS total_amount, max(v.last_visit_date) AS last_visit

@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_matches_sql
-from tablewright.plans import (channel_growth, people, people_history, people_movement, reports, seeds, source_staleness,
-                               staged, visits, visits_runs)
+from tablewright.plans import (channel_growth, event_columns, people, people_history, people_movement, reports, seeds,
+                               source_staleness, spend_ledger, staged, visitor_areas, visits, visits_runs)
 
 FAST = [
     (visits.visits_current_table, visits.LATEST_VISIT_PER_ID_SQL),
@@ -56,6 +56,9 @@ FAST = [
     (people_movement.people_monthly_movement, people_movement.MONTHLY_MOVEMENT_SQL),
     (source_staleness.source_stale_periods, source_staleness.STALE_PERIODS_SQL),
     (channel_growth.sql_project_build, channel_growth.CHANNEL_GROWTH_SQL),
+    (visitor_areas.visitors_by_area, visitor_areas.VISITORS_BY_AREA_SQL),
+    (spend_ledger.visits_spend_ledger, spend_ledger.SPEND_LEDGER_SQL),
+    (event_columns.events_props_columns, event_columns.EVENTS_WITH_K_SQL),
 ]
 
 
