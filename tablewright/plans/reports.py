@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators import key_candidates
 from tablewright.operators.checks import (DataTest, accepted_values, foreign_key, not_null,
                                           run_tests, unique, unit_test_diff)
 from tablewright.operators.freshness import grade_freshness, last_modified
@@ -241,3 +242,11 @@ FROM (""" + LATEST_VISIT_PER_ID_SQL + """) v JOIN (""" + CURRENT_PEOPLE_SQL + ""
   ON v.person_id = p.person_id
 GROUP BY v.person_id
 """
+
+
+def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the warehouse's tables that could be declared as foreign keys."""
+    tables = {name: _t(spark, data_dir, name) for name in ("staged_rows", "color_codes", "source_loads", "people_removals")}
+    return key_candidates.foreign_key_candidates({
+        "visits_current_table": current_visits(_t(spark, data_dir, "visits")),
+        "people_current_table": current_people(_t(spark, data_dir, "people_changes")), **tables})
