@@ -12,8 +12,8 @@ def erase(warehouse: Warehouse, table: str, key: str, erased: DataFrame, blank:
     """Publish ``table`` without the rows whose ``key`` is in ``erased`` or, with
     ``blank``, with these columns of theirs set to NULL.
 
-    ``erased`` has one row per key.  Publishing replaces the table's files, and
-    the warehouse removes those it wrote before, so no older state keeps the data.
+    ``erased`` has one row per key.  The table's earlier states are removed, so no
+    file keeps the data.
     Returns the keys found (``n_persons``), the rows deleted or changed (``n_rows``)
     and the rows in the table afterwards (``n_left``)."""
     rows = warehouse.read(table)
@@ -25,4 +25,5 @@ def erase(warehouse: Warehouse, table: str, key: str, erased: DataFrame, blank:
     else:
         kept = marked.where(~hit).select(*rows.columns)
     published = warehouse.publish(table, kept)
+    warehouse.forget_earlier_states(table)
     return {"n_persons": found["n_persons"], "n_rows": found["n_rows"], "n_left": published.rows_written}

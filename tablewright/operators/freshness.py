@@ -33,12 +33,14 @@ def grade_freshness(loads: DataFrame, keys: Sequence[str], loaded_at: str, *,
 
 
 def last_modified(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
-    """Each stored table's last write time, read from its files' metadata,
-    and the time of observation (the session's current time)."""
+    """Each stored table's last write time, read from its files' metadata or,
+    for a table without rows, from its commit; and the time of observation (the
+    session's current time)."""
     parts = []
     for name in names:
         df = warehouse.read(name)
-        parts.append(df.select(F.max(F.col("_metadata.file_modification_time")).alias("t"))
+        commit = F.timestamp_micros(F.lit(int(warehouse.manifest(name).committed_at * 1_000_000)))
+        parts.append(df.select(F.coalesce(F.max(F.col("_metadata.file_modification_time")), commit).alias("t"))
                      .select(F.lit(name).alias("table_name"),
                              F.col("t").cast("timestamp_ntz").alias("last_modified")))
     out = parts[0]

@@ -22,10 +22,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+KEY_CONFLICT = "different batch rows for one merge key"
+
+
 class MergeConflictError(ValueError):
     """Several different batch rows share one merge key."""
 
@@ -110,7 +113,7 @@ def merge(target: DataFrame | None, batch: DataFrame, unique_key,
           update_columns: Sequence[str] | None = None,
           exclude_columns: Sequence[str] | None = None,
           predicates: Sequence[str] | None = None, with_action: bool = False,
-          update_when: str | None = None) -> DataFrame:
+          update_when: str | None = None, check_keys: bool = False) -> DataFrame:
     """Upsert: a target row matching a batch row (equal key and every
     predicate) takes that row's values in the update columns; batch rows that
     match nothing are inserted with all columns.  Exact repeated batch rows
@@ -121,17 +124,26 @@ def merge(target: DataFrame | None, batch: DataFrame, unique_key,
     update; ``exclude_columns`` updates all but the listed ones (matched
     without case).  Giving both is an error.  Key
     columns are never updated; a table made only of key columns is insert-only.
+    With ``check_keys`` the job fails with ``KEY_CONFLICT`` in its message if two
+    different batch rows share a key.
     """
     if update_columns and exclude_columns:
         raise ValueError("give either update_columns or exclude_columns, not both")
     keys = normalize_key(unique_key)
     if target is None:
         return batch.dropDuplicates()
-    batch = batch.select(*target.columns).dropDuplicates()
+    batch = batch.select(*target.columns)
+    if check_keys and keys:
+        batch = batch.repartition(*[f"`{k}`" for k in keys])  # serves both steps below
+    batch = batch.dropDuplicates()
     if not keys:
         out = append(target, batch)
         return out.withColumn("__tw_action", F.lit(None).cast("string")) if with_action else out
     keys = [_resolve(target, k) for k in keys]
+    if check_keys:
+        same = F.count(F.lit(1)).over(Window.partitionBy(*[f"`{k}`" for k in keys]))
+        batch = batch.withColumn("__tw_same", same).withColumn(
+            keys[0], F.when(F.col("__tw_same") > 1, F.raise_error(F.lit(KEY_CONFLICT))).otherwise(F.col(f"`{keys[0]}`"))).drop("__tw_same")
     key_set = {k.lower() for k in keys}
     if update_columns:
         wanted = {c.lower() for c in update_columns}
@@ -155,8 +167,9 @@ def merge(target: DataFrame | None, batch: DataFrame, unique_key,
     action_u = f", CASE WHEN {hit} THEN 'update' END AS __tw_action" if with_action else ""
     action_i = ", 'insert' AS __tw_action" if with_action else ""
     # One statement: matched target rows take the batch values, and batch
-    # rows that match nothing are added.  The target side of the anti join
-    # reads only the key and predicate columns.
+    # rows that match nothing are added.  For these the target is first cut to
+    # the batch's keys, so that a small batch shuffles none of its other rows.
+    same_key = " AND ".join(f"t.`{k}` = b.`{k}`" for k in keys)
     return target.sparkSession.sql(
         f"""
         SELECT {projection}{action_u}
@@ -165,7 +178,8 @@ def merge(target: DataFrame | None, batch: DataFrame, unique_key,
         UNION ALL
         SELECT source.*{action_i}
         FROM {{batch}} AS source
-        LEFT ANTI JOIN (SELECT {", ".join(f"`{c}`" for c in tgt_cols)} FROM {{target}}) AS target
+        LEFT ANTI JOIN (SELECT {", ".join(f"t.`{c}`" for c in tgt_cols)} FROM {{target}} AS t
+                        LEFT SEMI JOIN {{batch}} AS b ON {same_key}) AS target
           ON {cond}
         """, target=target, batch=batch)
 

@@ -123,9 +123,6 @@ class IncrementalTable:
             target, change = self.read(), None
         else:
             target, batch, change = apply_change(self.read(), batch, self.on_schema_change)
-        if self.check_batch_keys and self.strategy_name == "merge":
-            inc.assert_unique_batch_keys(batch, self.unique_key)
-
         if self.strategy_name == "append":
             aligned = batch.select(*target.columns)
             if change is None or change.empty:
@@ -151,12 +148,17 @@ class IncrementalTable:
         if self.strategy_name == "merge" and self.unique_key:
             nxt = inc.merge(target, batch, self.unique_key, self.update_columns,
                             self.exclude_columns, self.predicates, with_action=True,
-                            update_when=self.update_when)
+                            update_when=self.update_when, check_keys=self.check_batch_keys)
             obs_cols = [F.count_if(F.col("__tw_action") == "update").alias("updated"),
                         F.count_if(F.col("__tw_action") == "insert").alias("inserted")]
             obs = Observation(f"merge_{self.name}_{abs(hash(run_key))}")
             nxt = nxt.observe(obs, *obs_cols).drop("__tw_action")
-            m = self.wh.publish(self.name, nxt, **write)
+            try:
+                m = self.wh.publish(self.name, nxt, **write)
+            except Exception as error:
+                if inc.KEY_CONFLICT in str(error):
+                    raise inc.MergeConflictError(f"batch holds different rows for one key {self.unique_key}") from error
+                raise
             stats = obs.get
             return RunResult(run_key, True, rows_written=m.rows_written or 0,
                              rows_inserted=int(stats["inserted"]), rows_updated=int(stats["updated"]),

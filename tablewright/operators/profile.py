@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.publish import Warehouse
+
 
 def _schema_rows(spark, tables: dict[str, DataFrame]) -> DataFrame:
     rows = [(name, f.name, i + 1, f.dataType.simpleString())
@@ -59,3 +61,18 @@ def profile_distinct(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "column_name", F.col("approx_distinct").cast("bigint"))
+
+
+def catalog_columns(warehouse: Warehouse, names: list[str]) -> DataFrame:
+    """Every column of the named tables and views as the catalog has it: schema,
+    kind, comments, place and type.  A comment that was not set is NULL."""
+    catalog = warehouse.spark.catalog
+    rows = []
+    for name in names:
+        table = catalog.getTable(f"{warehouse.database}.{name}")
+        kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+        rows += [(warehouse.database, name, kind, table.description or None, c.name, i, c.dataType.lower(), c.description or None)
+                 for i, c in enumerate(catalog.listColumns(f"{warehouse.database}.{name}"), 1)]
+    return warehouse.spark.createDataFrame(
+        rows, "table_schema string, table_name string, table_type string, table_comment string, column_name string, column_index int, "
+              "column_type string, column_comment string")

@@ -19,8 +19,9 @@ point leaves the table exactly as the last completed run published it; the
 folder of an interrupted write is simply never referenced.  The manifest also
 serves as the run log that makes reruns harmless.
 
-Folders that this process wrote and that a newer manifest no longer uses are
-removed right away; folders written by anyone else are never touched.
+A query planned on one state still finishes after the next was published:
+folders that this process wrote are removed one state later.  Folders written by
+anyone else are never touched.
 """
 
 from __future__ import annotations
@@ -29,9 +30,11 @@ import json
 import time
 import uuid
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,7 +48,8 @@ class Manifest:
 
     ``partitions`` is set once some partitions were replaced alone: it maps the
     folder name of each value of the first partition column to the segment that
-    holds it.
+    holds it.  ``marked`` tells whether a partition column has texts that
+    :func:`to_partition` changes.
     """
 
     seq: int
@@ -60,6 +64,7 @@ class Manifest:
     info: dict = field(default_factory=dict)
     committed_at: float = 0.0
     partitions: dict[str, str] | None = None
+    marked: bool = False
 
     def to_json(self) -> str:
         return json.dumps({
@@ -67,7 +72,7 @@ class Manifest:
             "runs": self.runs, "rows_written": self.rows_written,
             "partition_by": self.partition_by, "bucket_by": self.bucket_by,
             "num_buckets": self.num_buckets, "catalog_table": self.catalog_table,
-            "info": self.info, "committed_at": self.committed_at, "partitions": self.partitions,
+            "info": self.info, "committed_at": self.committed_at, "partitions": self.partitions, "marked": self.marked,
         })
 
     @staticmethod
@@ -78,14 +83,18 @@ class Manifest:
             runs=d.get("runs", []), rows_written=d.get("rows_written"),
             partition_by=d.get("partition_by", []), bucket_by=d.get("bucket_by", []),
             num_buckets=d.get("num_buckets"), catalog_table=d.get("catalog_table"),
-            info=d.get("info", {}), committed_at=d.get("committed_at", 0.0), partitions=d.get("partitions"))
+            info=d.get("info", {}), committed_at=d.get("committed_at", 0.0), partitions=d.get("partitions"), marked=d.get("marked", False))
 
 
 class Warehouse:
     """Tables kept as Parquet folders under ``root``, published by manifest."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, earlier_states: int = 1):
+        """``earlier_states`` of each table stay readable for queries that were
+        planned before the last publish."""
         self.spark = spark
+        self._earlier_states = earlier_states
+        self._retired: dict[str, list[list[tuple[str, str | None]]]] = {}
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark, self.root)
         self.database = database
@@ -146,7 +155,9 @@ class Warehouse:
                 base, folders = m.segments[0], m.segments
             else:
                 base, folders = m.segments[0].rsplit("/", 1)[0], [f"{s}/{n}" for n, s in m.partitions.items()]
-            return reader.option("basePath", base).parquet(*folders).select(*m.schema.fieldNames())
+            return reader.option("basePath", base).parquet(*folders).select(*[
+                from_partition(F.col(f"`{f.name}`")).alias(f.name) if m.marked and f.name in m.partition_by and f.dataType.typeName() == "string"
+                else F.col(f"`{f.name}`") for f in m.schema.fields])
         return reader.parquet(*m.segments)
 
     def read_stream(self, name: str, files_per_trigger: int = 1_000) -> DataFrame:
@@ -184,8 +195,7 @@ class Warehouse:
 
         ``run_key`` names the run; it is recorded so that callers can skip a
         run that was already applied.  ``new_run_log`` forgets the runs before,
-        for a table that starts again.  An empty string cannot be told from NULL
-        in a partition's folder name, so it stops the write.  Rows that break
+        for a table that starts again.  Rows that break
         ``constraints`` raise :class:`ConstraintError`, and the table stays as it
         was.  Returns the committed manifest, whose ``rows_written`` counts the
         rows written by this call.
@@ -201,7 +211,9 @@ class Warehouse:
             raise ValueError("only a table with the same partition columns can have partitions replaced")
         bucket_by = list(bucket_by or [])
         obs = Observation(f"publish_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        texts = [f.name for f in df.schema.fields if f.name in partition_by and f.dataType.typeName() == "string"]
+        marked = reduce(or_, [to_partition(F.col(f"`{c}`")) != F.col(f"`{c}`") for c in texts], F.lit(False))
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(marked).alias("marked"))
         catalog_table = None
         if bucket_by:
             if mode != "replace":
@@ -219,10 +231,8 @@ class Warehouse:
                 # files; the rebalance lets AQE split a hot value over several
                 # tasks and merge small ones.
                 observed = observed.hint("rebalance", *partition_by)
-                for f in df.schema.fields:
-                    if f.name in partition_by and f.dataType.typeName() == "string":
-                        observed = observed.withColumn(f.name, F.when(F.col(f.name) == "", F.raise_error(F.lit(
-                            f"empty string in partition column {f.name}"))).otherwise(F.col(f.name)))
+                for c in texts:
+                    observed = observed.withColumn(c, to_partition(F.col(f"`{c}`")))
             writer = observed.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
@@ -254,20 +264,19 @@ class Warehouse:
                             rows_written=rows, partition_by=partition_by,
                             bucket_by=bucket_by, num_buckets=num_buckets,
                             catalog_table=catalog_table, info=dict(info or {}),
-                            committed_at=time.time(), partitions=partitions)
+                            committed_at=time.time(), partitions=partitions,
+                            marked=bool(obs.get.get("marked")) or (scoped and prev.marked))
         if constraints is not None:
             table = self.read_manifest(manifest)
             added = self.read_manifest(replace(manifest, segments=[segment], partitions=None))
             violations = constraints.violations(added, table)
             if violations:
-                self._drop_own(replace(manifest, segments=[segment]), keep=set())
+                self._remove([(segment, manifest.catalog_table)])
                 raise ConstraintError(name, violations)
         self._commit(name, manifest)
         if prev is not None and mode == "replace":
-            self._drop_own(prev, keep=set(segments))
-            for folder, s in before.items():
-                if s in self._own_segments and (partitions or {}).get(folder) != s:
-                    self.fs.delete(f"{s}/{folder}")
+            self._retire(name, prev, set(segments), [f"{s}/{folder}" for folder, s in before.items()
+                                                     if s in self._own_segments and (partitions or {}).get(folder) != s])
         return manifest
 
     def publish_roles(self, name: str, df: DataFrame, *, role_column: str, roles: list[str],
@@ -306,7 +315,7 @@ class Warehouse:
                      committed_at=time.time())
         self._commit(name, m)
         if prev is not None:
-            self._drop_own(prev, keep=set(m.segments))
+            self._retire(name, prev, set(m.segments))
         return m, paths, counts
 
     def _commit(self, name: str, manifest: Manifest) -> None:
@@ -317,13 +326,25 @@ class Warehouse:
         if name in self._registered:
             self.register_table(name, **self._registered[name])
 
-    def _drop_own(self, old: Manifest, keep: set[str]) -> None:
-        for seg in old.segments:
-            if seg in self._own_segments and seg not in keep:
-                if old.catalog_table:
-                    self.spark.sql(f"DROP TABLE IF EXISTS {old.catalog_table}")
-                self.fs.delete(seg)
-                self._own_segments.discard(seg)
+    def _retire(self, name: str, old: Manifest, keep: set[str], folders: list[str] = []) -> None:
+        """Note what only ``old`` used, and remove what states before it used."""
+        unused = [(seg, old.catalog_table) for seg in old.segments if seg in self._own_segments and seg not in keep]
+        states = self._retired.setdefault(name, [])
+        states.append(unused + [(f, None) for f in folders])
+        while len(states) > self._earlier_states:
+            self._remove(states.pop(0))
+
+    def _remove(self, unused: list[tuple[str, str | None]]) -> None:
+        for folder, catalog_table in unused:
+            if catalog_table:
+                self.spark.sql(f"DROP TABLE IF EXISTS {catalog_table}")
+            self.fs.delete(folder)
+            self._own_segments.discard(folder)
+
+    def forget_earlier_states(self, name: str) -> None:
+        """Remove at once what only earlier states of ``name`` used."""
+        for unused in self._retired.pop(name, []):
+            self._remove(unused)
 
     def _ensure_bucketed_registered(self, m: Manifest) -> None:
         if self.spark.catalog.tableExists(m.catalog_table.replace("`", "")):
@@ -375,7 +396,9 @@ class Warehouse:
         table and column comments.  The name follows every later state that this
         warehouse publishes.  A table kept in several folders is registered as
         a view over them; with ``as_view`` every table is.  A view is replaced in
-        one step, so that its name can be read at any time."""
+        one step, so that its name can be read at any time.  A partitioned table
+        shows an empty text in its partition columns with the mark of
+        :func:`to_partition`."""
         if not self.database:
             raise ValueError("tables need a catalog database")
         m = self.manifest(name)
@@ -420,10 +443,25 @@ class Warehouse:
         return folders
 
 
+# Folder names have one name for both an empty text and NULL, so an empty text is
+# written as this mark, and one that begins with the mark gets another.
+_MARK = "\x01"
+
+
+def to_partition(value: Column) -> Column:
+    """A text as it is kept in a partition's folder name."""
+    return F.when((value == "") | value.startswith(_MARK), F.concat(F.lit(_MARK), value)).otherwise(value)
+
+
+def from_partition(value: Column) -> Column:
+    """The reverse of :func:`to_partition`; filters on it still prune folders."""
+    return F.when(value.startswith(_MARK), F.substring(value, 2, 1 << 30)).otherwise(value)
+
+
 def partition_value(folder: str) -> str | None:
     """The value, as text, that a partition's folder name ``column=value`` stands for."""
     value = folder.split("=", 1)[1]
-    return None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value).removeprefix(_MARK)
 
 
 def merge_schemas(old: StructType, new: StructType) -> StructType:

@@ -35,8 +35,7 @@ def erase_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.publish("people_current", current_people(changes))
     wh.publish("people_history", history_of_changes(changes))
     wh.publish("visits_current", current_visits(read_table(spark, data_dir, "visits")))
-    wh.publish("erased", gone_for_good(read_table(spark, data_dir, "people_removals")))
-    return erase_everywhere(wh, wh.read("erased"))
+    return erase_everywhere(wh, gone_for_good(read_table(spark, data_dir, "people_removals")))
 
 
 ERASURE_SQL = f"""

@@ -15,6 +15,7 @@ from tablewright.plans.people import current_people
 from tablewright.plans.reports import visit_totals
 from tablewright.plans.visit_person_history import with_person_versions
 from tablewright.plans.visits import current_visits
+from tablewright.plans.visits_waiting import load_when_person_known
 from tablewright.streaming.known_history import KNOWN_HISTORY_SQL, history_as_known, known_history_stream
 from tablewright.streaming.loads import read_stream
 from tablewright.streaming.sessions import UserSessions
@@ -37,6 +38,9 @@ def feeds(spark):
         for person in rng.sample(range(1, 7), 3):
             number += 1
             changes.append((number, person, "A", None, None, None, "::1", None, True, loaded, loaded, rng.choice(["upsert", "upsert", "delete"])))
+    # Person 50 becomes known two weeks after their visit.
+    visits.append((100, 0, START, "TX", None, "A", 50, START.date(), 1, 9, START, "web", None))
+    changes.append((99, 50, "A", None, None, None, "::1", None, True, START, START + 2 * WEEK, "upsert"))
     return (spark.createDataFrame(visits + visits[:5], "visit_id bigint, batch_no int, loaded_at timestamp_ntz, state string, county string, city string, "
                                   "person_id bigint, last_visit_date date, visit_count int, amount int, updated_at timestamp_ntz, channel string, notes string")
             .selectExpr("* except (amount)", "cast(amount as decimal(18,2)) amount"),
@@ -75,6 +79,21 @@ def test_totals_equal_a_rebuild_after_every_run_and_a_stop(spark, tmp_path, monk
     assert held == {r[0]: tuple(r[1:]) for r in view.read().collect()}
 
 
+def test_rows_wait_until_their_person_is_known(spark, tmp_path):
+    visits, changes = feeds(spark)
+    found = {r["visit_id"]: tuple(r) for r in load_when_person_known(Warehouse(spark, f"{tmp_path}/wh"), visits, changes, RUNS).collect()}
+    known: dict[int, int] = {}
+    for r in changes.collect():
+        week = (r["loaded_at"] - START).days // 7
+        known[r["person_id"]] = min(week, known.get(r["person_id"], week))
+    expected: dict[int, tuple] = {}
+    for r in sorted(visits.distinct().collect(), key=lambda r: r["batch_no"]):
+        enters = r["batch_no"] if r["person_id"] is None else max(r["batch_no"], known.get(r["person_id"], 99))
+        if enters < 4:
+            expected[r["visit_id"]] = (r["visit_id"], r["batch_no"], r["person_id"], r["amount"], RUNS[enters], enters - r["batch_no"])
+    assert found == expected and any(r[-1] for r in expected.values())
+
+
 def test_known_history_on_odd_rows(spark, odd_dir):
     assert_matches_sql(history_as_known(spark.read.parquet(f"{odd_dir}/people_changes.parquet")), odd_dir, KNOWN_HISTORY_SQL)
 

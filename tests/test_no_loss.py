@@ -60,10 +60,28 @@ def test_merged_numbers_keep_their_digits(spark):
         table.apply(spark.sql("select 3 id, cast(1 as decimal(10,4)) v, 1.9D n"), "3")
 
 
-def test_empty_partition_value_is_refused(spark):
+def test_partition_values_come_back_as_written(spark):
     wh = job_warehouse(spark, "partitions")
-    with pytest.raises(Exception, match="empty string in partition column"):
-        wh.publish("t", spark.createDataFrame([("", 1), (None, 2)], "s string, v int"), partition_by=["s"])
+    values = ["", None, "TX", "\x01", "a/b=c %", " ", "__HIVE_DEFAULT_PARTITION__x"]
+    rows = spark.createDataFrame(list(enumerate(values)), "k int, state string")
+    wh.publish("t", rows, partition_by=["state"])
+    assert [r["state"] for r in wh.read("t").orderBy("k").collect()] == values
+    assert [r["k"] for r in wh.read("t").where("state = ''").collect()] == [0]
+    wh.publish("t", rows.where("k = 0").selectExpr("9 as k", "state"), partition_by=["state"], replace_partitions=[""])
+    assert sorted((r["k"], r["state"]) for r in wh.read("t").where("k = 9 or state is null").collect()) == [(1, None), (9, "")]
+
+
+def test_a_query_planned_before_a_rebuild_still_finishes(spark):
+    wh = job_warehouse(spark, "readers")
+    wh.publish("t", spark.range(5))
+    planned = wh.read("t")
+    wh.publish("t", spark.range(7))
+    assert planned.count() == 5 and wh.read("t").count() == 7
+    folders = [n for n in wh.fs.list_names(f"{wh.root}/t") if n.startswith("v")]
+    wh.publish("t", spark.range(9))
+    assert len(folders) == 2 and folders[0] not in wh.fs.list_names(f"{wh.root}/t")
+    wh.forget_earlier_states("t")
+    assert [n for n in wh.fs.list_names(f"{wh.root}/t") if n.startswith("v")] == [wh.manifest("t").segments[0].rsplit("/", 1)[1]]
 
 
 def test_whole_range_of_integers_converts(spark):

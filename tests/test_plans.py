@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tablewright.operators.incremental import merge
 from tablewright.operators.publish import Warehouse
 from tablewright.plans import people, reports, staged, visits
 from tablewright.plans.common import job_warehouse
@@ -67,3 +68,18 @@ def test_bucketed_table_survives_a_new_catalog_entry(spark, small_dir):
 def test_workspace_is_the_checkpoint_folder(spark):
     root = new_run_dir(spark, "x")
     assert root.startswith(spark.sparkContext.getCheckpointDir().rstrip("/"))
+
+
+def test_small_merge_shuffles_no_other_target_rows(spark, tmp_path):
+    spark.range(1_000_000).selectExpr("id as k", "uuid() as v").write.parquet(f"{tmp_path}/target")
+    spark.createDataFrame([(5, "new"), (-1, "new")], "k bigint, v string").write.parquet(f"{tmp_path}/batch")
+    merged = merge(spark.read.parquet(f"{tmp_path}/target"), spark.read.parquet(f"{tmp_path}/batch"), "k", check_keys=True)
+    assert merged.count() == 1_000_001 and merged.where("v = 'new'").count() == 2
+    above: list[tuple[int, str]] = []
+    met = []
+    for line in plan(merged).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [x for x in above if x[0] < depth] + [(depth, line)]
+        if "FileScan" in line and "/target]" in line:
+            met.append(next(x for _, x in reversed(above) if "Join" in x or "Exchange" in x))
+    assert len(met) == 2 and all("BroadcastHashJoin" in x for x in met)

@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_matches_sql
-from tablewright.plans import (channel_growth, event_columns, people, people_history, people_movement, reports, seeds,
-                               source_staleness, spend_ledger, staged, visitor_areas, visits, visits_runs)
+from tablewright.plans import (channel_growth, event_columns, people, people_history, people_movement,
+                               person_erasure, reports, seeds, source_staleness, spend_ledger, staged, visitor_areas, visits, visits_runs)
 
 FAST = [
     (visits.visits_current_table, visits.LATEST_VISIT_PER_ID_SQL),
@@ -59,6 +59,7 @@ FAST = [
     (visitor_areas.visitors_by_area, visitor_areas.VISITORS_BY_AREA_SQL),
     (spend_ledger.visits_spend_ledger, spend_ledger.SPEND_LEDGER_SQL),
     (event_columns.events_props_columns, event_columns.EVENTS_WITH_K_SQL),
+    (person_erasure.erase_persons, person_erasure.ERASURE_SQL),
 ]
 
 
