@@ -106,7 +106,9 @@ class IncrementalTable:
             found = found.union(target.join(keys, self.unique_key, "left_semi").select(F.col(part).cast("string")))
         return [r[0] for r in found.distinct().collect()]
 
-    def apply(self, batch: DataFrame, run_key: str) -> RunResult:
+    def apply(self, batch: DataFrame, run_key: str, info: dict | None = None) -> RunResult:
+        """Apply one batch; ``info`` is kept with the run in the table's manifest
+        (not by appends and the first run)."""
         started = time.monotonic()
         if self.applied(run_key):
             return RunResult(run_key, applied=False)
@@ -142,7 +144,7 @@ class IncrementalTable:
             touched = self._touched_partitions(target, batch)
             target = self.wh.read(self.name, partitions=touched)
         write = {"run_key": run_key, "partition_by": self.partition_by, "constraints": self.constraints,
-                 "replace_partitions": touched, "info": {"partitions": touched}}
+                 "replace_partitions": touched, "info": {"partitions": touched, **(info or {})}}
 
         kwargs = {"update_columns": self.update_columns, "exclude_columns": self.exclude_columns}
         if self.strategy_name == "merge" and self.unique_key:

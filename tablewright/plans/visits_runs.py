@@ -282,18 +282,26 @@ def run_daily_rollup(wh: Warehouse, batches: list[tuple[str, DataFrame]]) -> Dat
     """Apply batches of visits to the current records and then recompute the
     totals of the dates that changed.
 
-    Both tables are partitioned by date.  The records' manifest names the dates
-    of its last run, so a job stopped between the two writes goes on from there.
+    Only the totals are partitioned by date.  The records' manifest names the dates
+    that their last run touched, so a job stopped between the two writes goes on
+    from there.
     """
-    current = IncrementalTable(wh, "visits_current", strategy="merge", unique_key="visit_id",
-                               partition_by=["last_visit_date"])
+    current = IncrementalTable(wh, "visits_current", strategy="merge", unique_key="visit_id")
+    date = F.col("last_visit_date").cast("string")
     for key, batch in batches:
         if key in wh.applied_runs("visits_daily"):
             continue
-        current.apply(batch, key)
-        touched = wh.manifest("visits_current").info.get("partitions")
-        wh.publish("visits_daily", daily_totals(wh.read("visits_current", partitions=touched)), run_key=key, partition_by=["last_visit_date"],
-                   replace_partitions=touched)
+        if current.exists() and not current.applied(key):
+            replaced = current.read().join(batch.select("visit_id"), "visit_id", "left_semi")
+            dates = [r[0] for r in batch.select(date).union(replaced.select(date)).distinct().collect()]
+            current.apply(batch, key, info={"dates": dates})
+        else:
+            current.apply(batch, key)
+        dates = wh.manifest("visits_current").info.get("dates")
+        rows = current.read()
+        if dates is not None:
+            rows = rows.where(date.isin([d for d in dates if d]) | (date.isNull() if None in dates else F.lit(False)))
+        wh.publish("visits_daily", daily_totals(rows), run_key=key, partition_by=["last_visit_date"], replace_partitions=dates)
     return wh.read("visits_daily")
 
 

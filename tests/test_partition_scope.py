@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.operators.models import IncrementalTable
 from tablewright.operators.publish import Warehouse
@@ -70,18 +71,29 @@ def test_stopped_run_leaves_partitioned_table_readable(spark, monkeypatch):
     assert again.apply(batch, "2").applied and rows_of(again.read()) == [(1, "CA", 1), (2, "CA", 20)]
 
 
-def test_daily_totals_follow_each_batch(spark):
+def test_daily_totals_follow_each_batch(spark, monkeypatch):
     schema = "visit_id bigint, last_visit_date date, state string, amount decimal(18,2), visit_count int"
-    day = [dt.date(2024, 1, d) for d in (1, 2, 3)]
-    batches = [("1", spark.createDataFrame([(1, day[0], "CA", Decimal(5), 1), (2, day[1], "CA", Decimal(7), 2), (3, None, None, None, None)], schema)),
+    day = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
+    batches = [("1", spark.createDataFrame([(1, day[0], "CA", Decimal(5), 1), (2, day[1], "CA", Decimal(7), 2), (3, None, None, None, None),
+                                            (4, day[3], "TX", None, 8)], schema)),
                ("2", spark.createDataFrame([(2, day[2], "CA", Decimal(9), 2), (3, day[0], "CA", Decimal(1), None)], schema))]
     wh = job_warehouse(spark, "daily")
     run_daily_rollup(wh, batches[:1])
-    # A job stopped between the two writes of a run.
-    IncrementalTable(wh, "visits_current", strategy="merge", unique_key="visit_id",
-                     partition_by=["last_visit_date"]).apply(batches[1][1], "2")
+    files = lambda: {r[0] for r in wh.read("visits_daily").where("state = 'TX'").select(F.input_file_name()).collect()}
+    untouched, publish = files(), wh.publish
+
+    def stop(name, *args, **more):
+        if name == "visits_daily":
+            raise RuntimeError("stopped between the two writes of a run")
+        return publish(name, *args, **more)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "publish", stop)
+        with pytest.raises(RuntimeError):
+            run_daily_rollup(wh, batches)
     got = {(r[0], r[1]): (r[2], r[3] and int(r[3]), r[4]) for r in run_daily_rollup(wh, batches).collect()}
-    assert got == {(day[0], "CA"): (2, 6, 1), (day[2], "CA"): (1, 9, 2)}
+    assert got == {(day[0], "CA"): (2, 6, 1), (day[2], "CA"): (1, 9, 2), (day[3], "TX"): (1, None, 8)}
+    assert files() == untouched
 
 
 def test_snapshot_runs_keep_closed_history_folders(spark):
