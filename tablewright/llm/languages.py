@@ -37,9 +37,10 @@ SEQUENCES, SEQUENCE_WORDS, EPOCHS = 4000, 64, 6
 
 
 def letters_only(text: Column) -> Column:
-    """Lower-case runs of letters with a space around each."""
+    """Lower-case runs of letters with a space around each.  Marks belong to the
+    letter before them; those of an emoji are no text."""
     lower = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-    return F.concat(F.lit(" "), F.regexp_replace(lower, r"[^\p{L}\p{M}]+", " "), F.lit(" "))
+    return F.concat(F.lit(" "), F.regexp_replace(lower, r"^\p{M}+|[^\p{L}\p{M}]+\p{M}*", " "), F.lit(" "))
 
 
 @dataclass
@@ -226,19 +227,25 @@ def learn_languages(documents: DataFrame, texts_per_language: int = TEXTS_PER_LA
     texts: dict[str, list[str]] = {}
     for row in sample.select("lang", run.alias("text")).orderBy("lang", "text").toLocalIterator():
         texts.setdefault(row["lang"], []).append(row["text"])
+    if not texts:
+        return LanguageField([], np.zeros((TABLE, 0), np.float32), np.zeros((0, 0), np.float32))
     return fit_language_field(texts)
 
 
 def identify_languages(documents: DataFrame, field: LanguageField) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``lang_score`` (the share of the text
     in that language) for every row, in place of columns of those names.  Null
-    texts and texts without a letter are ``und`` with the score 0."""
+    texts and texts without a letter are ``und`` with the score 0, and so is
+    every text if no language was learned."""
     shared = documents.sparkSession.sparkContext.broadcast(field)
     kept = [f for f in documents.schema.fields if f.name.lower() not in ("lang_pred", "lang_score", "letters_only")]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + ["lang_pred string, lang_score double"])
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        names, shares = shared.value.document_languages(batch.column("letters_only"))
+        if shared.value.languages:
+            names, shares = shared.value.document_languages(batch.column("letters_only"))
+        else:
+            names, shares = [UNKNOWN] * batch.num_rows, [0.0] * batch.num_rows
         return pa.RecordBatch.from_arrays(
             [*[batch.column(f.name) for f in kept], pa.array(names, pa.string()), pa.array(shares, pa.float64())],
             names=[*[f.name for f in kept], "lang_pred", "lang_score"])

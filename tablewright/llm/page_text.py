@@ -36,7 +36,7 @@ NAMELESS_SHARE = 0.9
 BESIDE_SHARE, CONTENT_SHARE = 0.02, 0.98
 
 # Elements whose content is never text of the page.
-HIDDEN = frozenset("script style noscript template svg math iframe object embed select option textarea button input head title form".split())
+HIDDEN = frozenset("script style noscript template svg math iframe object embed select option textarea button input head title".split())
 # Elements that start or end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body br center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -51,10 +51,12 @@ site-header skip social sponsor sponsored subscribe subscription teaser toolbar
 NEUTRAL = frozenset("html body div span section p ul ol li dl dt dd table tbody thead tfoot tr td th center br hr".split())
 CONTENT = frozenset("article main content post story entry body text".split())
 MARKS = frozenset(("article", "main"))
+# Names that an article may give to parts of its own text.
+AMBIGUOUS = frozenset("search privacy social".split())
 # Inside marked text a header holds its headline, not the site's.
 BESIDE_IN_MARKED = BESIDE - {"header"}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "template")}
 _HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
@@ -119,6 +121,11 @@ def _means(kind: str, names: frozenset[str]) -> bool:
     return kind in names or not names.isdisjoint(_parts(kind))
 
 
+def _is_prose(text: str) -> bool:
+    """Whether a block reads as sentences rather than as a menu or a label."""
+    return text.count(" ") >= 7 and text.rstrip("\"')]»”’").endswith((".", "!", "?", "…", ":"))
+
+
 def text_blocks(page: str) -> list[Block]:
     """Visible blocks of a page in order, and which of them its author marked
     as main text.
@@ -144,8 +151,8 @@ def text_blocks(page: str) -> list[Block]:
     for block in blocks:
         if block.marked:
             last = max(i for i, e in enumerate(block.elements) if e.name in MARKS)
-            block.beside = bool(named[block.elements[last]]) or any(
-                _means(k, BESIDE_IN_MARKED) for e in block.elements[last + 1:] for k in e.kinds)
+            hides = BESIDE_IN_MARKED - AMBIGUOUS if _is_prose(block.text) else BESIDE_IN_MARKED
+            block.beside = bool(named[block.elements[last]]) or any(_means(k, hides) for e in block.elements[last + 1:] for k in e.kinds)
         else:
             block.wrappers = wrappers
     return blocks

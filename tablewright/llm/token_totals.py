@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -31,6 +32,7 @@ from tablewright.operators.publish import Warehouse
 
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONGEST_SPACE = 10_000
 KEYS = ["source", "lang", "tokenizer"]
 
 
@@ -56,14 +58,24 @@ def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding(vocabulary.version, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _parts(text: str) -> list[str]:
+    """The text, cut wherever ``LONGEST_SPACE`` characters of white space follow
+    one another: the split pattern cannot take runs of any length."""
+    if len(text) <= LONGEST_SPACE:
+        return [text]
+    cuts = [0, *(c for run in re.finditer(r"\s+", text) for c in range(run.start() + LONGEST_SPACE, run.end(), LONGEST_SPACE)), len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def count_tokens(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``texts`` with ``tokens`` in place of ``text``; a null text has none."""
+    """``texts`` with ``tokens`` in place of ``text``; a null text has none.
+    White space longer than ``LONGEST_SPACE`` characters counts in parts."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     kept = [f for f in texts.schema.fields if f.name != "text"]
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         encode = _encoding(shared.value).encode_ordinary
-        counts = pa.array([len(encode(t)) for t in batch.column("text").to_pylist()], pa.int64())
+        counts = pa.array([sum(len(encode(part)) for part in _parts(t)) for t in batch.column("text").to_pylist()], pa.int64())
         return pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], counts], names=[*[f.name for f in kept], "tokens"])
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + ["tokens bigint"])
@@ -95,7 +107,7 @@ class TokenTotals:
             if self._warehouse.exists("totals"):
                 sums = sums.unionByName(self.read())
             totals = (sums.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-                      .filter("documents <> 0"))
+                      .filter("documents <> 0 or tokens <> 0"))
             self._warehouse.publish("totals", totals, run_key=batch)
 
     def read(self) -> DataFrame:
