@@ -30,17 +30,29 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, lang`` and all columns but the text as one, ``others``, so
+    that none meets a name that an operator uses."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != "text"]
+    return docs.select("doc_id", "text", "lang", F.struct(*others).alias("others"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*[F.col("text") if c == "text" else F.col(f"others.c{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters, or of which no language covers
     ``LEAST_LANGUAGE_SHARE``; texts in two languages stay."""
-    found = identify_languages(docs, corpus_languages(docs))
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SHARE)).select(*docs.columns)
+    found = identify_languages(packed(docs), corpus_languages(docs))
+    return unpacked(found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SHARE)), docs)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose toxicity score is ``MOST_TOXICITY`` or more."""
     labels = corpus_table(spark, folder, "labels").filter(id_remainder("doc_id", 5) != 0)
-    return score_toxicity(docs, fit_lexicon(docs, labels)).filter(F.col("toxicity") < MOST_TOXICITY).select(*docs.columns)
+    return unpacked(score_toxicity(packed(docs), fit_lexicon(docs, labels)).filter(F.col("toxicity") < MOST_TOXICITY), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
