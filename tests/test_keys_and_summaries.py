@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from oracle import duckdb_rows
+from tablewright.operators.compare import checksums, differences
 from tablewright.operators.key_candidates import foreign_key_candidates
 from tablewright.operators.publish import Warehouse
 from tablewright.plans import week_ranges
@@ -55,3 +56,12 @@ def test_catalog_lists_kinds_and_comments(spark, small_dir):
     assert about("people_current", "person_id") == ("TABLE", "one row per current person", 1, "bigint", "natural key of the person")
     assert about("visits_current", "amount") == ("TABLE", None, 10, "decimal(18,2)", None)
     assert about("people_by_name", "ct") == ("VIEW", "current people per first name", 2, "bigint", None)
+
+
+def test_only_ranges_that_differ_are_compared_row_by_row(spark):
+    rows = spark.range(3_000).selectExpr("id as k", "cast(null as string) as a", "'x' as b")
+    swapped = rows.selectExpr("k", "if(k = 7, 'x', a) as a", "if(k = 7, null, b) as b")  # the same values in other columns
+    targets = {"same": rows.repartition(5), "changed": swapped, "fewer": rows.where("k <> 9"), "more": rows.union(spark.sql("select -1L, 'n', null"))}
+    found = sorted(tuple(r) for r in differences(rows, targets, "k").collect())
+    assert found == [("changed", 7, "changed", "a,b"), ("fewer", 9, "missing", None), ("more", -1, "extra", None)]
+    assert len(set(checksums(rows, "k").collect()) ^ set(checksums(swapped, "k").collect())) == 2
