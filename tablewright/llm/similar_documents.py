@@ -9,10 +9,13 @@ scheme of Christiani, Pagh and Sivertsen:
    value under each of so many random orders).  A run sends a set down one or
    two sampled tokens, 1.25 on average, so that two sets at the threshold keep
    one common child on average.
-3. Nodes with more than ``LEAF_SETS`` sets split again on other samples.  Small
-   nodes are compared by brute force; nodes that stay large are cut into blocks
-   and every pair of blocks is a task of its own.  Nothing is capped.
-4. ``runs_for(recall)`` independent runs reach the target recall.
+3. Small nodes are compared by brute force, larger ones in blocks, every pair
+   of blocks as a task of its own.  Only nodes of more than ``MOST_BLOCKS``
+   blocks split again on other samples, up to ``SPLITS`` levels; what is still
+   large then is compared in blocks too.  Nothing is capped.
+4. ``runs_for(recall)`` independent runs reach the target recall.  A node that
+   does not split loses no pair, so the first ``FIRST_RUNS`` runs find the pairs
+   of such nodes, and only sets of which a node did split take the other runs.
 
 A pair that meets in several leaves counts in the smallest one only, so links
 are counted inside the tasks and never listed as pairs.
@@ -36,8 +39,15 @@ from tablewright.llm.words import SHINGLE_WORDS, batches_of, comparable_text, ha
 SIMILARITY = 0.8
 RECALL = 0.99
 SAMPLED = 32
-LEAF_SETS = 400
+# A leaf compares each set's samples with 2,000 others, which takes far less time
+# than to read its text; its shingles, 4 bytes each, stay within 16 MB.
+LEAF_SETS = 2000
+LEAF_SHINGLES = 4_000_000
+# A split set takes three times as many paths and is written at each level, so
+# comparing in a few blocks is cheaper.
+MOST_BLOCKS = 8
 SPLITS = 6
+FIRST_RUNS = 4
 _ODD = np.random.default_rng(7).integers(0, 2**62, SAMPLED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -223,36 +233,49 @@ def _exact_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterat
                                              names=["set_key", "root", "similar_sets", "similar_documents"])
 
 
-def _leaves(scratch: Scratch, sets: DataFrame, runs: int) -> DataFrame:
-    """``task, leaf, part, cross, set_key``: every leaf with at least two sets."""
+def _descend(scratch: Scratch, sets: DataFrame, runs: range) -> tuple[DataFrame, DataFrame]:
+    """The leaves that these runs lead to, as ``node, set_key, blocks``, and the
+    keys of the sets of which a node was split."""
+    name = f"runs-{runs.start}"
     token = lambda run, k: F.xxhash64(F.lit(run), F.lit(k), F.col("tokens")[k % SAMPLED])
-    chosen = [token(r, (5 * r + i) % SAMPLED) for r in range(runs) for i in range(2 if r % 4 == 0 else 1)]
-    nodes = sets.select("set_key", F.explode(F.array(*chosen)).alias("node"))
+    chosen = [token(r, (5 * r + i) % SAMPLED) for r in runs for i in range(2 if r % 4 == 0 else 1)]
+    nodes = sets.select("set_key", "size", F.explode(F.array(*chosen)).alias("node"))
+    needed = F.greatest(F.ceil(F.col("n") / (LEAF_SETS // 2)), F.ceil(F.col("shingles") / (LEAF_SHINGLES // 2)))
+    small = (F.col("n") <= LEAF_SETS) & (F.col("shingles") <= LEAF_SHINGLES)
     found: list[DataFrame] = []
+    split = sets.select("set_key").limit(0)
     for depth in range(1, SPLITS + 1):
-        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        level = scratch.write(nodes.join(sizes, "node"), f"nodes-{depth}")
-        large = level.filter(F.col("n") > LEAF_SETS)
-        if large.isEmpty() or depth == SPLITS:
-            found.append(level.select("node", "set_key", "n"))
+        loads = (nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles")).filter("n > 1")
+                 .select("node", F.when(small, 1).otherwise(F.least("n", needed)).cast("int").alias("blocks")))
+        level = scratch.write(nodes.join(loads, "node"), f"{name}-nodes-{depth}")
+        large = level.filter(F.col("blocks") > MOST_BLOCKS)
+        if depth == SPLITS or large.isEmpty():
+            found.append(level.select("node", "set_key", "blocks"))
             break
-        found.append(level.filter(F.col("n") <= LEAF_SETS).select("node", "set_key", "n"))
+        found.append(level.filter(F.col("blocks") <= MOST_BLOCKS).select("node", "set_key", "blocks"))
         pick = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(SAMPLED)).cast("int")
         child = lambda k: F.xxhash64("node", k, F.get("tokens", k))
         second = F.when(F.pmod(F.xxhash64("node", F.lit("second")), F.lit(4)) == 0, child(pick("b")))
         # From here on the rows carry their samples, so only the first split looks
         # them up.  They are written, as the next level counts and then joins them.
         if depth == 1:
+            split = large.select("set_key").distinct()
             large = large.join(sets.select("set_key", "tokens"), "set_key")
-        nodes = scratch.write(
-            large.select("set_key", "tokens", F.explode(F.array_distinct(F.array_compact(F.array(child(pick("a")), second)))).alias("node")), f"split-{depth}")
+        children = F.array_distinct(F.array_compact(F.array(child(pick("a")), second)))
+        nodes = scratch.write(large.select("set_key", "size", "tokens", F.explode(children).alias("node")), f"{name}-split-{depth}")
     rows = found[0]
     for more in found[1:]:
         rows = rows.unionByName(more)
-    blocks = F.ceil(F.col("n") / (LEAF_SETS // 2)).cast("int")
+    return rows, split
+
+
+def _leaves(scratch: Scratch, sets: DataFrame, runs: int) -> DataFrame:
+    """``task, leaf, part, cross, set_key``: every leaf with at least two sets."""
+    rows, split = _descend(scratch, sets, range(min(FIRST_RUNS, runs)))
+    if runs > FIRST_RUNS and not split.isEmpty():
+        rows = rows.unionByName(_descend(scratch, sets.join(split, "set_key", "left_semi"), range(FIRST_RUNS, runs))[0])
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
-    rows = (rows.withColumn("blocks", F.when(F.col("n") > LEAF_SETS, blocks).otherwise(F.lit(1))).withColumn("part", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    rows = rows.withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     task = F.when(F.col("blocks") == 1, F.col("node")).otherwise(
         F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")))
     return rows.select(task.alias("task"), F.col("node").alias("leaf"), "part",
@@ -280,7 +303,7 @@ def similar_documents(documents: DataFrame, *, id_column: str = "doc_id", text_c
     sampled = scratch.write(keyed.mapInArrow(
         batches_of("words", _sample),
         f"id {kind}, text_key bigint, set_key bigint, size int, tokens array<bigint>, marks binary"), "samples")
-    sets = scratch.write(sampled.filter("size > 0").groupBy("set_key", "tokens", "marks").agg(
+    sets = scratch.write(sampled.filter("size > 0").groupBy("set_key", "size", "tokens", "marks").agg(
         F.min("id").alias("first_id"), F.min("text_key").alias("text_key"), F.count(F.lit(1)).alias("copies")), "sets")
 
     leaves = scratch.write(_leaves(scratch, sets, runs_for(recall, similarity)), "leaves")

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from tablewright.llm import similar_documents as join
 from tests.llm.conftest import prose
@@ -52,12 +53,39 @@ def test_links_and_classes_equal_brute_force(spark):
 
 def test_large_groups_split_into_leaves_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(join, "LEAF_SETS", 6)
+    monkeypatch.setattr(join, "MOST_BLOCKS", 2)
     monkeypatch.setattr(join, "SPLITS", 2)
     words = prose(1, 200).split()
     texts = {i: " ".join(words[:i * 3] + ["changed"] + words[i * 3 + 1:]) for i in range(40)}
     compare(spark, texts)
 
 
+def test_leaves_of_many_shingles_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(join, "LEAF_SHINGLES", 500)
+    compare(spark, corpus())
+
+
+def test_near_copies_of_one_leaf_take_rows_in_proportion(spark):
+    def leaf_rows(copies: int) -> int:
+        words = prose(1, 150).split()
+        texts = [" ".join(words[:i % 150] + [f"changed{i}"] + words[i % 150 + 1:]) for i in range(copies)]
+        written = []
+
+        class Kept(join.Scratch):
+            def write(self, df, name):
+                out = super().write(df, name)
+                if name == "leaves":
+                    written.append(out.count())
+                return out
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(join, "Scratch", Kept)
+            join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+        return written[0]
+
+    assert leaf_rows(1800) < 3.3 * leaf_rows(600)
+
+
 def test_runs_grow_with_recall():
     assert join.runs_for(0.5) < join.runs_for(0.99) < join.runs_for(0.9999)
 
