@@ -27,6 +27,8 @@ BITS = 64
 RADIUS = 3
 LONGEST_WEIGHED_WORD = 8
 ROWS_PER_RANGE = 4_000
+MOST_RANGES = 50_000
+QUANTILES = 128
 
 
 def simhash(texts: pa.Array) -> np.ndarray:
@@ -93,22 +95,40 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
             .select("query", "fingerprint", distance.alias("distance")).filter(F.col("distance") <= radius).distinct())
 
 
+def in_ranges(df: DataFrame) -> DataFrame:
+    """``df`` with ``place``, its ``bigint`` column ``id`` with nulls before all
+    others, and ``part``, which numbers ranges of ids in ascending order.
+
+    Ranges are cut at quantiles first, so that outlying ids do not matter, and
+    then into equal widths of about ``ROWS_PER_RANGE`` rows.  There are at most
+    ``MOST_RANGES`` and one more a quantile.
+    """
+    span = df.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("rows"),
+                  F.percentile_approx("id", [i / QUANTILES for i in range(1, QUANTILES)]).alias("between")).first()
+    low, high = span["low"] or 0, span["high"] or 0
+    parts = min(MOST_RANGES, max(1, -(-span["rows"] // ROWS_PER_RANGE)))
+    borders = sorted({low, *((span["between"] or []) if parts > 1 else [])})
+    each = -(-parts // len(borders))
+    widths = [max(1, -(-(end - start) // each)) for start, end in zip(borders, [*borders[1:], high + 1])]
+    wide = "decimal(38,0)"
+    own = lambda values: F.get(F.array(*[F.lit(v).cast(wide) for v in values]), F.col("quantile"))
+    above = F.size(F.filter(F.array(*[F.lit(b).cast("bigint") for b in borders]), lambda b: b <= F.col("id")))
+    within = F.greatest(F.lit(0), F.floor((F.col("place") - own(borders)) / own(widths)).cast("int"))
+    return (df.withColumn("place", F.coalesce(F.col("id").cast(wide), F.lit(low - 1).cast(wide)))
+            .withColumn("quantile", F.greatest(F.lit(0), above - 1))
+            .withColumn("part", F.col("quantile") * each + within).drop("quantile"))
+
+
 def with_next(df: DataFrame, value: str, tie: str) -> DataFrame:
     """``df`` (with a ``bigint`` column ``id``) and ``next_<value>``: the value of
     the row that follows in ascending order of ``id``, nulls first, and of
     ``tie`` among rows of one id; the first row follows the last.
 
-    Ids are cut into ranges of equal width, about ``ROWS_PER_RANGE`` rows each,
-    so no task sorts the whole table.  The first rows of a range are also sent
-    to the range before it.
+    No task sorts the whole table: each sorts a range of ids, to which the first
+    rows of the next range are also sent.  Only the least id of each range is
+    broadcast, and the number of ranges is bounded.
     """
-    span = df.agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("rows")).first()
-    low = (span["low"] or 0) - 1
-    parts = max(1, -(-span["rows"] // ROWS_PER_RANGE))
-    width = max(1, -(-((span["high"] or 0) - low + 1) // parts))
-    wide = "decimal(38,0)"
-    key = F.coalesce(F.col("id").cast(wide), F.lit(low).cast(wide))
-    keyed = df.withColumn("place", key).withColumn("part", F.floor((key - F.lit(low).cast(wide)) / F.lit(width).cast(wide)).cast("int"))
+    keyed = in_ranges(df)
     heads = keyed.groupBy("part").agg(F.min("place").alias("place"))
     around = Window.orderBy("part")  # one row per range
     heads = heads.select("place", F.coalesce(F.lag("part").over(around), F.max("part").over(Window.partitionBy())).alias("part"))

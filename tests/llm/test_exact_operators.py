@@ -65,6 +65,15 @@ def test_next_row_in_id_order(spark, monkeypatch):
     assert found == {f"t{i:02}": f"t{(i + 1) % len(ids):02}" for i in range(len(ids))}
 
 
+def test_outlying_ids_leave_the_ranges_even(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "ROWS_PER_RANGE", 100)
+    rows = spark.range(10_000).union(spark.createDataFrame([(2**62,)], "id bigint")).selectExpr("id", "0 as tie", "cast(id as string) as text")
+    ranged = fingerprints.in_ranges(rows)
+    assert ranged.groupBy("part").count().agg(F.max("count")).first()[0] < 400
+    following = {r["id"]: r["next_text"] for r in fingerprints.with_next(rows, "text", "tie").collect()}
+    assert following == {**{i: str(i + 1) for i in range(9_999)}, 9_999: str(2**62), 2**62: "0"}
+
+
 def test_archive_round_trip(spark):
     long = "é" * 80
     rows = [(3, "u", long), (1, "v", long), (2, None, long), (4, "w", "short"), (5, "w", "short"), (6, "x", None), (7, "a\r\nb: c", "<p>\r\n\r\nWARC/1.1</p>" * 9), (None, "n", long)]
