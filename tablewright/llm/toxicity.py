@@ -6,12 +6,15 @@ that "1d10t" matches "idiot".  The lexicon is learned from labelled texts: whole
 words, and beginnings of words for stems that take many endings, each weighted
 by how much more often it occurs in toxic texts.  Terms are picked one after
 another by how many toxic texts still lack evidence, so words that merely come
-along with insults stay out.  A match inside an exception phrase does not count.  The sum of the weights is set against the length of the
-text, and a logistic curve fitted on the labelled texts turns it into a score.
+along with insults stay out.  A match inside an exception phrase does not count;
+these are two neighbouring words that hold a term but occur in clean texts.  The
+sum of the weights is set against the length of the text, and a logistic curve
+fitted on the labelled texts turns it into a score.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -22,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.scratch import Scratch
 from tablewright.llm.tables import corpus_table, id_remainder, unique_columns
 from tablewright.llm.words import batches_of
 
@@ -30,11 +34,11 @@ HOMOGLYPHS = "аеорсухіјѕԁһɡıοαεικνρτυ" + "013457@$"
 LETTERS = "aeopcyxijsdhgioaeiknptu" + "oieastas"
 STEM_LETTERS = (4, 5, 6)
 MOST_LABELLED = 6000
-MOST_TERMS = 4000
 LEAST_TOXIC_TEXTS = 4
+LEAST_CLEAN_TEXTS = 4
 LEAST_RATIO = 12.0
 EVIDENCE = 3
-# Harmless phrases that hold a word which is an insult elsewhere.
+# Harmless phrases that hold a word which is an insult elsewhere, known before any are learned.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "clownfish", "pond scum", "soap scum", "sore loser")
 
 
@@ -69,11 +73,11 @@ class Lexicon:
             self._automaton = found
         return self._automaton
 
-    def density(self, text: str) -> tuple[float, int]:
-        """The heaviest match of each word added up, per word of the text (at
-        least 20), and the number of such words."""
-        if not self.weights and not self.exceptions:
-            return 0.0, 0
+    def matches(self, text: str) -> dict[int, float]:
+        """The heaviest match of each word outside exception phrases, by the
+        place of the space before the word."""
+        if not self.weights:
+            return {}
         best: dict[int, float] = {}
         excused: list[tuple[int, int]] = []
         for end, (size, weight) in self.automaton().iter(text):
@@ -84,6 +88,12 @@ class Lexicon:
                 best[start] = weight
         if excused:
             best = {s: w for s, w in best.items() if not any(a <= s < b for a, b in excused)}
+        return best
+
+    def density(self, text: str) -> tuple[float, int]:
+        """The weights of all matches added up, per word of the text (at least
+        20), and the number of matches."""
+        best = self.matches(text)
         return sum(best.values()) / max(20, text.count(" ") - 1), len(best)
 
     def score(self, text: str) -> float:
@@ -110,8 +120,9 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, label: str = "toxic", m
     limit = F.lit(0)
     for value, size in sizes.items():
         limit = F.when(F.col("label") == value, int(min(1.0, most_labelled / size) * 1_000_000)).otherwise(limit)
-    sample = docs.join(F.broadcast(known.filter(part < limit)), "doc_id").select(
-        F.col("label").cast("int").alias("label"), folded(F.col("text")).alias("text"))
+    sample = Scratch(documents.sparkSession, "toxicity").write(
+        docs.join(F.broadcast(known.filter(part < limit)), "doc_id")
+        .select(F.col("label").cast("int").alias("label"), folded(F.col("text")).alias("text")), "labelled")
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -128,12 +139,13 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, label: str = "toxic", m
     counts = [min(most_labelled, sizes.get(v, 0)) or 1 for v in (1, 0)]
     ratio = (F.col("texts") / counts[0]) / ((F.coalesce("clean_texts", F.lit(0)) + 1) / counts[1])
     rows = (toxic.join(clean, "term", "left").withColumn("ratio", ratio).filter(F.col("ratio") >= LEAST_RATIO)
-            .orderBy(F.desc(F.col("texts") * F.log("ratio")), "term").limit(MOST_TERMS).collect())
-    candidates = Lexicon({r["term"]: float(np.log(r["ratio"])) for r in rows}, ())
+            .select("term", "ratio").collect())
+    candidates = Lexicon({term: float(np.log(ratio)) for term, ratio in sorted(map(tuple, rows))}, ())
     lexicon = _most_telling(candidates, sample.filter("label = 1"))
     if not lexicon.weights:
         lexicon.slope, lexicon.offset = 0.0, -30.0
         return lexicon
+    lexicon.exceptions += _harmless_phrases(lexicon, sample, counts)
 
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
 
@@ -151,7 +163,7 @@ def _most_telling(candidates: Lexicon, toxic: DataFrame) -> Lexicon:
     """The candidates that explain the toxic texts: each pick is the term with
     the most weight over texts that hold fewer than ``EVIDENCE`` picks so far, or
     a longer one that tells as much; a term and its own beginning are one pick."""
-    terms = list(candidates.weights)
+    terms = list(candidates.weights)  # in ascending order
     if not terms:
         return Lexicon({})
     shared = toxic.sparkSession.sparkContext.broadcast({t: i for i, t in enumerate(terms)})
@@ -161,24 +173,53 @@ def _most_telling(candidates: Lexicon, toxic: DataFrame) -> Lexicon:
         return pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], names=["terms"])
 
     texts = toxic.mapInArrow(batches_of("text", held), "terms array<int>").toArrow().column("terms").to_pylist()
-    holds = np.zeros((len(texts), len(terms)), np.float32)
-    for i, own in enumerate(texts):
-        holds[i, own] = 1
+    own = [np.array(t, np.int64) for t in texts]
+    term, text = np.concatenate([*own, np.zeros(0, np.int64)]), np.repeat(np.arange(len(own)), [len(t) for t in own])
+    texts_lacking = np.bincount(term, minlength=len(terms))
+    holders = np.split(text[np.argsort(term, kind="stable")], np.cumsum(texts_lacking)[:-1])
     weight, length = np.array(list(candidates.weights.values())), np.array([len(t) for t in terms])
-    lacking, open_terms, picked = np.full(len(texts), EVIDENCE, np.float32), np.ones(len(terms), bool), {}
-    texts_lacking = holds.sum(axis=0)
+    lacking, open_terms, picked = np.full(len(own), EVIDENCE), np.ones(len(terms), bool), {}
     while True:
         gain = texts_lacking * open_terms
         value = gain * weight
         best = int(np.argmax(np.where(value >= 0.98 * value.max(), length, 0)))
         if gain[best] < LEAST_TOXIC_TEXTS:
             return Lexicon(picked)
-        chosen = terms[best].rstrip()
         picked[terms[best]] = float(weight[best])
-        lacked = lacking > 0
-        lacking -= holds[:, best]
-        texts_lacking -= holds[lacked & (lacking <= 0)].sum(axis=0)
-        open_terms &= ~np.array([t.startswith(chosen) or chosen.startswith(t.rstrip()) for t in terms])
+        lacking[holders[best]] -= 1
+        for i in holders[best][lacking[holders[best]] == 0]:
+            texts_lacking[own[i]] -= 1
+        chosen = terms[best].rstrip()
+        open_terms[bisect_left(terms, chosen):bisect_left(terms, chosen + chr(0x10FFFF))] = False
+        for beginning in (chosen[:n] + end for n in range(2, len(chosen)) for end in ("", " ")):
+            at = bisect_left(terms, beginning)
+            if at < len(terms) and terms[at] == beginning:
+                open_terms[at] = False
+
+
+def _harmless_phrases(lexicon: Lexicon, sample: DataFrame, counts: list[int]) -> tuple[str, ...]:
+    """A matched word with the word before or after it, where the two occur in
+    at least ``LEAST_CLEAN_TEXTS`` clean texts and ``LEAST_RATIO`` times as often
+    in these as in toxic ones; ``counts`` are the toxic and the clean texts."""
+    shared = sample.sparkSession.sparkContext.broadcast(lexicon)
+
+    def phrases(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        for text in batch.column("text").to_pylist():
+            own = set()
+            for start in shared.value.matches(text):
+                end = text.index(" ", start + 1)
+                before, after = text.rfind(" ", 0, start), text.find(" ", end + 1)
+                own.update([text[before + 1:end]] if before >= 0 else [])
+                own.update([text[start + 1:after]] if after >= 0 else [])
+            found.append(list(own))
+        return pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.string()))], names=["label", "phrases"])
+
+    seen = (sample.mapInArrow(batches_of("text", phrases), "label int, phrases array<string>")
+            .select("label", F.explode("phrases").alias("phrase"))
+            .groupBy("phrase").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")))
+    harmless = (F.col("clean") >= LEAST_CLEAN_TEXTS) & (F.col("clean") / counts[1] >= LEAST_RATIO * F.col("toxic") / counts[0])
+    return tuple(r["phrase"] for r in seen.filter(harmless).select("phrase").orderBy("phrase").collect())
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

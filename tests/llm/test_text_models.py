@@ -64,6 +64,29 @@ def test_insults_that_are_rare_one_by_one_are_learned(spark):
     assert lexicon.density(" you are a friend today ")[1] == 0
 
 
+def labelled(spark, toxic: list[str], clean: list[str]):
+    rows = [(i, text, int(i < len(toxic))) for i, text in enumerate([*toxic, *clean])]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    return made.select("doc_id", "text"), made.select("doc_id", "toxic")
+
+
+def test_terms_have_no_limit(spark):
+    # Made-up insults for the test: 1,200 words, each with its beginnings a term, in four toxic texts each.
+    words = [f"{a}{b}{c}{d}gnarf" for a in "bdfgklmnprst" for b in "aeiou" for c in "bdgk" for d in "aeiou"]
+    toxic = [" ".join(["you"] + words[i % 300 * 4:i % 300 * 4 + 4]) for i in range(1200)]
+    lexicon = toxicity.fit_lexicon(*labelled(spark, toxic, ["you are a friend"] * 4800))
+    assert all(lexicon.density(f" {' '.join(words[i:i + 4])} ")[1] for i in range(0, 1200, 4))
+
+
+def test_harmless_phrases_are_learned_from_clean_texts(spark):
+    # A made-up insult for the test that is also the name of a harmless plant.
+    toxic = [f"you are a zwonk number {i}" for i in range(400)]
+    clean = ["water the garden zwonk in spring"] * 20 + [f"you are a friend number {i}" for i in range(780)]
+    lexicon = toxicity.fit_lexicon(*labelled(spark, toxic, clean))
+    assert lexicon.density(" you are a zwonk today ")[1] == 1
+    assert lexicon.density(" a garden zwonk grows ")[1] == 0
+
+
 def test_look_alike_letters_are_folded(spark):
     # Made-up disguises of one word: digits, a Cyrillic letter, a zero-width space.
     words = ["1d10t", "IDIОT", "idi​ot"]
