@@ -164,6 +164,7 @@ def visits_materialization_switch(spark: SparkSession, data_dir: str) -> DataFra
         table.full_refresh(current_visits(first_batch), run_key=first_key)
     for key, batch in batches:
         table.apply(batch, key)
+    table.compact()
     registered = wh.register_table("visits_model", comment="current visit records")
     return spark.table(registered)
 
