@@ -25,6 +25,9 @@ from tablewright.sources import read_table
 MARCH_2024 = "2024-03-01 00:00:00"
 JULY_2024 = "2024-07-01 00:00:00"
 
+# Tables that are read whole after each run are kept in no more folders than this.
+READ_EACH_RUN = 8
+
 
 def _feed(spark: SparkSession, data_dir: str, wh: Warehouse) -> list[tuple[str, DataFrame]]:
     visits = read_table(spark, data_dir, "visits").select(*VISIT_COLUMNS)
@@ -220,7 +223,7 @@ def state_totals_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     The merged table keeps one name through all runs, and the view on it is
     defined once; each run's reading is added to a table of its own."""
     wh = job_warehouse(spark, "state_totals_by_run", catalog=True)
-    table = IncrementalTable(wh, "visits_merged", strategy="merge", unique_key="visit_id")
+    table = IncrementalTable(wh, "visits_merged", strategy="merge", unique_key="visit_id", compact_after=READ_EACH_RUN)
     view = None
     for key, batch in _feed(spark, data_dir, wh):
         table.apply(batch, key)
