@@ -250,7 +250,7 @@ def visits_late_lookback(spark: SparkSession, data_dir: str, days: int = 7) -> D
     wh = job_warehouse(spark, "visits_late_lookback")
     batches = _feed(spark, data_dir, wh)
     feed = wh.read("visits_feed")
-    table = IncrementalTable(wh, "visits_lookback", strategy="merge", unique_key="visit_id")
+    table = IncrementalTable(wh, "visits_lookback", strategy="merge", unique_key="visit_id", compact_after=READ_EACH_RUN)
     for key, _ in batches:
         upto = int(key.split("=")[1])
         seen = feed.where(F.col("batch_no") <= upto)
