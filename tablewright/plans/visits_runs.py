@@ -290,13 +290,13 @@ def run_daily_rollup(wh: Warehouse, batches: list[tuple[str, DataFrame]]) -> Dat
     that their last run touched, so a job stopped between the two writes goes on
     from there.
     """
-    current = IncrementalTable(wh, "visits_current", strategy="merge", unique_key="visit_id")
+    current = IncrementalTable(wh, "visits_current", strategy="merge", unique_key="visit_id", compact_after=READ_EACH_RUN)
     date = F.col("last_visit_date").cast("string")
     for key, batch in batches:
         if key in wh.applied_runs("visits_daily"):
             continue
         if current.exists() and not current.applied(key):
-            replaced = current.read().join(batch.select("visit_id"), "visit_id", "left_semi")
+            replaced = wh.read_keys("visits_current", batch, few=True)
             dates = [r[0] for r in batch.select(date).union(replaced.select(date)).distinct().collect()]
             current.apply(batch, key, info={"dates": dates})
         else:
