@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.checks import relations_diff
-from tablewright.operators.incremental import high_water_filter
+from tablewright.operators.incremental import by_key, high_water_filter
 from tablewright.operators.models import IncrementalTable, materialize_view
 from tablewright.operators.publish import Warehouse
 from tablewright.plans.common import job_warehouse, latest_per_key, stage_batches
@@ -334,6 +334,7 @@ FROM (""" + LATEST_VISIT_PER_ID_SQL + """) GROUP BY last_visit_date, state
 
 
 # ---------------------------------------------------------------- custom
+@by_key
 def keep_newest(target: DataFrame | None, batch: DataFrame, unique_key=None,
                 predicates=None, **_) -> DataFrame:
     """A user strategy: upsert that never lets an older version (by
