@@ -71,6 +71,8 @@ def test_workspace_is_the_checkpoint_folder(spark):
 
 
 def test_small_merge_shuffles_no_other_target_rows(spark, tmp_path):
+    # A plan's text cuts long paths short otherwise.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     spark.range(1_000_000).selectExpr("id as k", "uuid() as v").write.parquet(f"{tmp_path}/target")
     spark.createDataFrame([(5, "new"), (-1, "new")], "k bigint, v string").write.parquet(f"{tmp_path}/batch")
     merged = merge(spark.read.parquet(f"{tmp_path}/target"), spark.read.parquet(f"{tmp_path}/batch"), "k", check_keys=True)
