@@ -31,7 +31,7 @@ READ_EACH_RUN = 8
 
 def _feed(spark: SparkSession, data_dir: str, wh: Warehouse) -> list[tuple[str, DataFrame]]:
     visits = read_table(spark, data_dir, "visits").select(*VISIT_COLUMNS)
-    return stage_batches(wh, visits, "batch_no", "visits_feed")
+    return stage_batches(wh, visits, "batch_no", "visits_feed", gather=False)
 
 
 def run_batches(spark: SparkSession, data_dir: str, job: str, *, root: str | None = None,
