@@ -250,11 +250,15 @@ def visits_late_lookback(spark: SparkSession, data_dir: str, days: int = 7) -> D
     wh = job_warehouse(spark, "visits_late_lookback")
     batches = _feed(spark, data_dir, wh)
     feed = wh.read("visits_feed")
-    table = IncrementalTable(wh, "visits_lookback", strategy="merge", unique_key="visit_id", compact_after=READ_EACH_RUN)
+    table = IncrementalTable(wh, "visits_lookback", strategy="merge", unique_key="visit_id")
     for key, _ in batches:
         upto = int(key.split("=")[1])
         seen = feed.where(F.col("batch_no") <= upto)
-        target = table.read() if table.exists() else None
+        target = None
+        if table.exists():
+            # The batch is read several times, so the mark is worked out before.
+            mark = wh.read_greatest("visits_lookback", "updated_at").agg(F.max("updated_at").cast("string")).first()[0]
+            target = spark.range(1).select(F.lit(mark).cast("timestamp_ntz").alias("updated_at"))
         taken = high_water_filter(seen, target, "updated_at", lookback=f"INTERVAL {days} DAYS")
         table.apply(current_visits(taken), key)
     return table.read()

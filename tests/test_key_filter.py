@@ -61,3 +61,14 @@ def test_changed_rows_alone_give_the_history_of_complete_sources(spark, no_small
         assert sorted(map(str, read(changed).collect())) == sorted(map(str, read(whole).collect()))
     with pytest.raises(ValueError):
         changed.run(spark.createDataFrame(list(source.values()), schema), day(23))
+
+
+def test_the_greatest_value_is_found_among_few_rows(spark, no_small_tables):
+    wh = job_warehouse(spark, "greatest")
+    table = IncrementalTable(wh, "t", strategy="merge", unique_key="k")
+    table.apply(spark.range(1_000).selectExpr("id k", "id v"), "1")
+    # The greatest value is taken back, then a run without values, then a new greatest one.
+    for run, (rows, greatest, most) in enumerate([([(999, 5), (3, 990)], 998, 20), ([(998, None)], 997, 1_000), ([(7, 2_000)], 2_000, 1)], 2):
+        table.apply(spark.createDataFrame(rows, "k bigint, v bigint"), str(run))
+        found = [r["v"] for r in wh.read_greatest("t", "v").collect()]
+        assert max(v for v in found if v is not None) == greatest and len(found) <= most
