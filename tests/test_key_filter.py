@@ -72,3 +72,18 @@ def test_the_greatest_value_is_found_among_few_rows(spark, no_small_tables):
         table.apply(spark.createDataFrame(rows, "k bigint, v bigint"), str(run))
         found = [r["v"] for r in wh.read_greatest("t", "v").collect()]
         assert max(v for v in found if v is not None) == greatest and len(found) <= most
+
+
+def test_a_partitioned_merge_joins_few_stored_rows(spark, no_small_tables, monkeypatch):
+    wh = job_warehouse(spark, "partitioned")
+    written, publish = [], wh.publish
+    monkeypatch.setattr(wh, "publish", lambda name, df, **more: written.append(df) or publish(name, df, **more))
+    table = IncrementalTable(wh, "t", strategy="merge", unique_key="k", partition_by=["p"])
+    table.apply(spark.range(10_000).selectExpr("if(id = 7, null, id) k", "'old' v", "id % 3 p"), "1")
+    run = table.apply(spark.createDataFrame([(5, "new", 0), (-1, "new", 1), (None, "new", 2)], "k bigint, v string, p bigint"), "2")
+    assert (run.rows_inserted, run.rows_updated, run.rows_written) == (2, 1, 10_002)
+    assert sorted(map(tuple, table.read().where("v = 'new' or k is null").collect()), key=str) == sorted(
+        [(5, "new", 0), (-1, "new", 1), (None, "new", 2), (None, "old", 1)], key=str)
+    # Stored rows meet a set of keys that is sent to all tasks before any other join.
+    joins = [line for line in written[-1]._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+    assert sum("BroadcastHashJoin" in x for x in joins) == 2 and len(joins) == 3
