@@ -270,10 +270,11 @@ def visits_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     differs, after computing the difference."""
     merged = visits_merge_upsert(spark, data_dir)
     rebuilt = current_visits(read_table(spark, data_dir, "visits"))
-    diff = relations_diff(merged, rebuilt)
-    if diff.limit(1).count():
+    # Stored, so that both tables are read and compared once.
+    wh = job_warehouse(spark, "visits_reconcile")
+    if wh.publish("differences", relations_diff(merged, rebuilt)).rows_written:
         raise AssertionError("the merged visits differ from a full rebuild")
-    return diff
+    return wh.read("differences")
 
 
 # ------------------------------------------------------- partition scoped

@@ -9,7 +9,10 @@ from tablewright.operators import incremental as inc
 from tablewright.operators.models import IncrementalTable
 from tablewright.operators.publish import Warehouse
 from tablewright.operators.schema import SchemaChangeError, apply_change
+from tablewright.plans import visits_runs
+from tablewright.plans.visits import current_visits
 from tablewright.session import new_run_dir
+from tablewright.sources import read_table
 
 SCHEMA = "k bigint, state string, v int, note string"
 
@@ -158,3 +161,13 @@ def test_append_folders_are_compacted(spark, target, batch):
     assert len(m.segments) <= 3
     assert table.read().count() == 4 + 4 * 4
     assert not table.apply(batch, "run=2").applied
+
+
+def test_a_reconciliation_compares_the_tables_once(spark, small_dir, monkeypatch):
+    visits = read_table(spark, small_dir, "visits")
+    monkeypatch.setattr(visits_runs, "visits_merge_upsert", lambda spark, data_dir: current_visits(visits))
+    found = visits_runs.visits_reconcile(spark, small_dir)
+    assert found.count() == 0 and "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(visits_runs, "visits_merge_upsert", lambda spark, data_dir: current_visits(visits).where("visit_id % 7 > 0"))
+    with pytest.raises(AssertionError):
+        visits_runs.visits_reconcile(spark, small_dir)
