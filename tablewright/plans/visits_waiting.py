@@ -23,22 +23,26 @@ def load_when_person_known(wh: Warehouse, visits: DataFrame, changes: DataFrame,
     until then it is stored in table ``waiting``, which each run tries again.
 
     The table is written before the waiting rows are replaced, and both steps are
-    recorded, so a run that was stopped between them can be repeated."""
+    recorded, so a run that was stopped between them can be repeated.  The rows that
+    a run tries are stored with the outcome, since both steps read them."""
     columns = ["visit_id", "batch_no", "person_id", "amount", "run"]
     visits = land_by_run(wh, "landed_visits", visits, runs)
     first_known = changes.select("person_id", "loaded_at").groupBy("person_id").agg(F.min("loaded_at").alias("loaded_at"))
     known = land_by_run(wh, "known_persons", first_known, runs).select(F.col("person_id").alias("known"), F.col("run").alias("known_run"))
     table = IncrementalTable(wh, "visits", strategy=latest_batch_wins, unique_key="visit_id")
     for i, moment in enumerate(runs):
+        if str(moment) in wh.applied_runs("waiting"):
+            continue
         arrived = visits.where(F.col("run") == i).select(*columns).dropDuplicates(["visit_id", "batch_no"])
         if wh.exists("waiting"):
             arrived = arrived.unionByName(wh.read("waiting"))
         tried = arrived.join(known.where(F.col("known_run") <= i), F.col("person_id") == F.col("known"), "left")
         enters = F.col("person_id").isNull() | F.col("known").isNotNull()
-        entered = tried.where(enters).withColumn("entered_at", F.lit(moment).cast("timestamp_ntz")).withColumn("runs_waited", F.lit(i) - F.col("run"))
+        wh.publish("tried", tried.select(*columns, enters.alias("enters")))
+        tried = wh.read("tried")
+        entered = tried.where("enters").withColumn("entered_at", F.lit(moment).cast("timestamp_ntz")).withColumn("runs_waited", F.lit(i) - F.col("run"))
         table.apply(entered.select(*COLUMNS), str(moment))
-        if str(moment) not in wh.applied_runs("waiting"):
-            wh.publish("waiting", tried.where(~enters).select(*columns), run_key=str(moment))
+        wh.publish("waiting", tried.where("not enters").select(*columns), run_key=str(moment))
     return table.read()
 
 

@@ -9,6 +9,7 @@ import random
 import pytest
 
 from oracle import assert_matches_sql
+from tablewright.operators.models import IncrementalTable
 from tablewright.operators.publish import Warehouse
 from tablewright.plans import person_totals as pt
 from tablewright.plans.people import current_people
@@ -94,6 +95,15 @@ def test_rows_wait_until_their_person_is_known(spark, tmp_path):
     assert found == expected and any(r[-1] for r in expected.values())
 
 
+def test_a_run_looks_up_the_persons_of_waiting_rows_once(spark, tmp_path, monkeypatch):
+    visits, changes = feeds(spark)
+    plans, apply = [], IncrementalTable.apply
+    monkeypatch.setattr(IncrementalTable, "apply", lambda table, batch, key: plans.append(
+        batch._jdf.queryExecution().optimizedPlan().toString()) or apply(table, batch, key))
+    load_when_person_known(Warehouse(spark, f"{tmp_path}/wh"), visits, changes, RUNS[:2])
+    assert len(plans) == 2 and not any("Join" in p for p in plans)
+
+
 def test_known_history_on_odd_rows(spark, odd_dir):
     assert_matches_sql(history_as_known(spark.read.parquet(f"{odd_dir}/people_changes.parquet")), odd_dir, KNOWN_HISTORY_SQL)
 
