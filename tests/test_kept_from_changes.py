@@ -9,6 +9,7 @@ import random
 import pytest
 
 from oracle import assert_matches_sql
+from tablewright.operators.maintained_view import MaintainedView
 from tablewright.operators.models import IncrementalTable
 from tablewright.operators.publish import Warehouse
 from tablewright.plans import person_totals as pt
@@ -80,6 +81,17 @@ def test_totals_equal_a_rebuild_after_every_run_and_a_stop(spark, tmp_path, monk
     assert held == {r[0]: tuple(r[1:]) for r in view.read().collect()}
 
 
+def test_a_run_writes_only_the_rows_of_a_view_that_changed(spark, tmp_path):
+    wh = Warehouse(spark, f"{tmp_path}/wh")
+    view = MaintainedView(wh, "v", "k")
+    keys = lambda *ks: spark.createDataFrame([(k,) for k in ks], "k bigint")
+    view.apply("1", spark.range(100).selectExpr("id k"), lambda touched: touched.selectExpr("k", "1 n"))
+    view.apply("2", keys(1, 2, 3, 200), lambda touched: touched.where("k <> 2").selectExpr("k", "if(k = 3, 1, 5) n"))
+    assert wh.manifest("v").rows_written == 2
+    rows = {r["k"]: r["n"] for r in view.read().collect()}
+    assert rows == {k: 1 for k in range(100) if k != 2} | {1: 5, 200: 5}
+
+
 def test_rows_wait_until_their_person_is_known(spark, tmp_path):
     visits, changes = feeds(spark)
     found = {r["visit_id"]: tuple(r) for r in load_when_person_known(Warehouse(spark, f"{tmp_path}/wh"), visits, changes, RUNS).collect()}
