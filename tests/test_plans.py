@@ -3,12 +3,13 @@ before shuffles, partition pruning and shuffle-free bucketed joins."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright.operators.incremental import merge
 from tablewright.operators.publish import Warehouse
 from tablewright.plans import people, reports, staged, visits
-from tablewright.plans.common import job_warehouse
+from tablewright.plans.common import job_warehouse, stage_batches
 from tablewright.session import new_run_dir
 from tablewright.sources import read_table
 
@@ -85,3 +86,21 @@ def test_small_merge_shuffles_no_other_target_rows(spark, tmp_path):
         if "FileScan" in line and "/target]" in line:
             met.append(next(x for _, x in reversed(above) if "Join" in x or "Exchange" in x))
     assert len(met) == 2 and all("BroadcastHashJoin" in x for x in met)
+
+
+def test_a_feed_of_few_batches_lands_without_a_sort(spark, monkeypatch):
+    feed = spark.range(3_000).selectExpr("id", "CAST(id % 150 AS INT) AS batch_no")
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **options):
+        writer._df.createOrReplaceTempView("landed_feed")
+        plans.append(spark.sql("EXPLAIN INSERT INTO landing_place SELECT id, batch_no FROM landed_feed").first()[0])
+        write(writer, path, *args, **options)
+
+    spark.sql("CREATE TABLE landing_place (id BIGINT, batch_no INT) USING parquet PARTITIONED BY (batch_no)")
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    batches = stage_batches(job_warehouse(spark, "feed_lands"), feed, "batch_no", "feed", gather=False)
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    # More batches than files that a task keeps open.
+    assert len(batches) == 150 and all(batch.count() == 20 for _, batch in batches[::30])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
