@@ -18,6 +18,7 @@ from tablewright.plans.reports import visit_totals
 from tablewright.plans.visit_person_history import with_person_versions
 from tablewright.plans.visits import current_visits
 from tablewright.plans.visits_waiting import load_when_person_known
+from tablewright.streaming import known_history
 from tablewright.streaming.known_history import KNOWN_HISTORY_SQL, history_as_known, known_history_stream
 from tablewright.streaming.loads import read_stream
 from tablewright.streaming.sessions import UserSessions
@@ -129,6 +130,28 @@ def test_known_history_does_not_depend_on_how_the_stream_is_cut(spark, small_dir
     assert sorted(map(str, wh.read("known_history").collect())) == sorted(map(str, history_as_known(changes).collect()))
 
 
+def test_more_changes_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    # People made up for the test, each with four changes.
+    day = "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(CAST(id AS INT))"
+    changes = spark.range(200).selectExpr(
+        "id AS change_id", "id % 50 AS person_id", "'Ann' AS first_name", "concat('L', id) AS last_name", "concat('a', id, '@example.com') AS email",
+        "'F' AS gender", "'10.0.0.1' AS ip_address", "concat('Ann L', id) AS full_name", "true AS is_active", f"{day} AS updated_at",
+        f"{day} AS loaded_at", "'upsert' AS op")
+    landing, tasks = f"{tmp_path}/landing", []
+    changes.coalesce(1).write.parquet(landing)
+
+    def noted(portion):
+        tasks.append(portion.rdd.getNumPartitions())
+        return history_as_known(portion)
+
+    monkeypatch.setattr(known_history, "history_as_known", noted)
+    monkeypatch.setattr(known_history, "CHANGES_PER_TASK", 20)
+    wh = Warehouse(spark, f"{tmp_path}/wh")
+    known_history_stream(read_stream(spark, landing, changes.schema), wh, f"{tmp_path}/checkpoint")
+    assert tasks == [11]
+    assert sorted(map(str, wh.read("known_history").collect())) == sorted(map(str, history_as_known(changes).collect()))
+
+
 def test_sessions_close_late_events_are_set_aside_and_a_restart_loses_nothing(spark, tmp_path):
     hour = lambda h: dt.datetime(2024, 5, 1) + dt.timedelta(hours=h)
     wh, landing, schema = Warehouse(spark, f"{tmp_path}/wh"), f"{tmp_path}/landing", "user_id bigint, event_id bigint, ts timestamp_ntz"
